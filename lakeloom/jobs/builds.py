@@ -23,7 +23,7 @@ from lakeloom.plans.silver import MODELS
 from lakeloom.session import scratch_dir
 from lakeloom.sources.bronze import read_all_bronze, read_bronze
 from lakeloom.sources.runlog import RunLog
-from lakeloom.sources.store import TableStore
+from lakeloom.sources.store import CheckpointedTables, TableStore
 
 # The instant the earlier state is taken at by the incremental jobs.
 START_CUTOFF = dt.datetime(2018, 8, 1, 0, 0, 0)
@@ -105,7 +105,7 @@ def _compared_columns(name: str, df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != key]
 
 
-def replay_increments(spark: SparkSession, bronze: Mapping[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
+def replay_increments(spark: SparkSession, bronze: Mapping[str, DataFrame], store) -> dict[str, DataFrame]:
     """Apply the incremental build once per distinct arrival instant, oldest first.
 
     The run instants (one per load run, so their number does not grow with
@@ -142,7 +142,7 @@ def replay_increments(spark: SparkSession, bronze: Mapping[str, DataFrame], stor
 
 def incremental_equals_rebuild(spark: SparkSession, root: str) -> DataFrame:
     bronze = read_all_bronze(spark, root)
-    replayed = replay_increments(spark, bronze, _store(spark, "replay"))
+    replayed = replay_increments(spark, bronze, CheckpointedTables(spark))
     rebuilt = build.build_tables(bronze)
     parts = []
     for name in schemas.PUBLISHED:

@@ -10,24 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import col
 
 EPOCH_WATERMARK = "1900-01-01 00:00:00"
 
 
-def _desc(c: str | Column) -> Column:
-    return col(c).desc_nulls_last()
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
 
 
 def latest_by_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column] = ("updated_at", "_ingested_at"),
+    order_by: Sequence[str] = ("updated_at", "_ingested_at"),
     required: Sequence[str] = (),
-    tie_breakers: Sequence[str | Column] = (),
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the greatest by ``order_by`` (descending, NULLs last).
 
@@ -36,13 +35,12 @@ def latest_by_key(
     the same input always gives the same winner, however it is split.
     """
     needed = list(dict.fromkeys([*keys, *required]))
-    cond = None
-    for c in needed:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    if cond is not None:
-        df = df.where(cond)
-    w = Window.partitionBy(*keys).orderBy(*[_desc(c) for c in [*order_by, *tie_breakers]])
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if needed:
+        df = df.where(" AND ".join(f"{_sql_name(c)} IS NOT NULL" for c in needed))
+    order = ", ".join(f"{_sql_name(c)} DESC NULLS LAST" for c in [*order_by, *tie_breakers])
+    part = ", ".join(_sql_name(k) for k in keys)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {order})")
+    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def max_arrival(df: DataFrame, column: str = "_ingested_at") -> Column:
@@ -78,8 +76,8 @@ def merge_latest(
     target: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column] = ("updated_at", "_ingested_at"),
-    tie_breakers: Sequence[str | Column] = (),
+    order_by: Sequence[str] = ("updated_at", "_ingested_at"),
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert that keeps, per key, the newest of the stored row and the batch rows.
 

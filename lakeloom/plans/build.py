@@ -12,7 +12,9 @@ row and the new rows of a key together.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,12 @@ from lakeloom.plans import checks, gold, silver
 from lakeloom.plans.staging import stage
 from lakeloom.plans.silver import MODELS, lookups_for, silver_quarantine_order_items, stage_all
 from lakeloom.sources.runlog import RunLog, utcnow
-from lakeloom.sources.store import TableStore
+from lakeloom.sources.store import CheckpointedTables, TableStore
 
 # Changed-key sets up to this many keys are broadcast to the joins that use them.
 BROADCAST_KEYS_LIMIT = 2_000_000
+# Independent tables are written by concurrent Spark jobs from this many driver threads.
+PARALLEL_WRITES = 6
 
 
 class QualityGateFailed(RuntimeError):
@@ -62,25 +66,54 @@ class BuildResult:
         )
 
 
-def _publish(store: TableStore, result: BuildResult, name: str, df: DataFrame, log: RunLog, layer: str) -> DataFrame:
+_RESULT_LOCK = threading.Lock()
+
+
+def _publish(store: TableStore | CheckpointedTables, result: BuildResult, name: str, df: DataFrame, log: RunLog, layer: str) -> DataFrame:
     started = utcnow()
     written, rows = store.publish(name, df)
-    log.add(layer, name, name, None, rows, started, utcnow())
-    result.tables[name] = written
-    result.rows[name] = rows
+    with _RESULT_LOCK:
+        log.add(layer, name, name, None, rows, started, utcnow())
+        result.tables[name] = written
+        if rows is not None:
+            result.rows[name] = rows
     return written
 
 
-def publish_derived(store: TableStore, result: BuildResult, log: RunLog, fact: DataFrame | None = None) -> None:
+_POOL: ThreadPoolExecutor | None = None
+
+
+def _in_parallel(tasks: list[Callable[[], object]]) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure.
+
+    The pool lives as long as the process: each driver thread holds its own
+    gateway connection, which is costly to open and close per build.
+    """
+    global _POOL
+    if len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    if _POOL is None:
+        _POOL = ThreadPoolExecutor(max_workers=PARALLEL_WRITES, thread_name_prefix="lakeloom-write")
+    for future in [_POOL.submit(task) for task in tasks]:
+        future.result()
+
+
+def publish_derived(store: TableStore | CheckpointedTables, result: BuildResult, log: RunLog, fact: DataFrame | None = None) -> None:
     """Quarantine, dimensions and daily sales, rebuilt from the published silver tables and fact."""
-    t = result.tables
-    _publish(store, result, "silver_quarantine_order_items", silver_quarantine_order_items(t["silver_order_items"]), log, "silver")
-    _publish(store, result, "dim_date", gold.dim_date(t["silver_orders"]), log, "gold")
-    _publish(store, result, "dim_customer", gold.dim_customer(t["silver_customers"]), log, "gold")
-    _publish(store, result, "dim_product", gold.dim_product(t["silver_products"]), log, "gold")
+    t = dict(result.tables)
+    jobs = [
+        ("silver_quarantine_order_items", silver_quarantine_order_items(t["silver_order_items"]), "silver"),
+        ("dim_date", gold.dim_date(t["silver_orders"]), "gold"),
+        ("dim_customer", gold.dim_customer(t["silver_customers"]), "gold"),
+        ("dim_product", gold.dim_product(t["silver_products"]), "gold"),
+    ]
+    tasks = [lambda n=n, df=df, layer=layer: _publish(store, result, n, df, log, layer) for n, df, layer in jobs]
     if fact is not None:
-        _publish(store, result, "fct_order_items", fact, log, "gold")
-    _publish(store, result, "fct_daily_sales", gold.fct_daily_sales(t["fct_order_items"]), log, "gold")
+        tasks.append(lambda: _publish(store, result, "fct_order_items", fact, log, "gold"))
+    _in_parallel(tasks)
+    _publish(store, result, "fct_daily_sales", gold.fct_daily_sales(result.tables["fct_order_items"]), log, "gold")
 
 
 def _gate(spark, result: BuildResult, gate: bool, exclude_tags, as_of) -> None:
@@ -92,7 +125,7 @@ def _gate(spark, result: BuildResult, gate: bool, exclude_tags, as_of) -> None:
 def build_full_refresh(
     spark: SparkSession,
     bronze: Mapping[str, DataFrame],
-    store: TableStore,
+    store: TableStore | CheckpointedTables,
     *,
     gate: bool = True,
     exclude_tags: Iterable[str] = (),
@@ -104,8 +137,14 @@ def build_full_refresh(
     log = RunLog(run_type=run_type)
     result = BuildResult(log=log)
     staged = stage_all(bronze)
-    for name, m in MODELS.items():
-        _publish(store, result, name, m.build(staged[m.source], **lookups_for(m, staged)), log, "silver")
+    _in_parallel(
+        [
+            lambda name=name, m=m: _publish(
+                store, result, name, m.build(staged[m.source], **lookups_for(m, staged)), log, "silver"
+            )
+            for name, m in MODELS.items()
+        ]
+    )
     t = result.tables
     fact = gold.fct_order_items(t["silver_order_items"], t["silver_orders"], t["silver_customers"])
     publish_derived(store, result, log, fact)
@@ -181,7 +220,7 @@ def fct_order_items_incremental(
 def build_incremental(
     spark: SparkSession,
     bronze: Mapping[str, DataFrame],
-    store: TableStore,
+    store: TableStore | CheckpointedTables,
     *,
     gate: bool = True,
     exclude_tags: Iterable[str] = (),
@@ -204,6 +243,7 @@ def build_incremental(
     result = BuildResult(log=log)
     staged_all = stage_all(bronze)
     batches: dict[str, DataFrame] = {}
+    tasks: list[Callable[[], object]] = []
     for name, m in MODELS.items():
         stored = store.read(name)
         if only is not None and name not in only and stored is not None:
@@ -216,14 +256,21 @@ def build_incremental(
             mark = stored_watermark(stored)
         arrivals = staged_arrivals(m.source, bronze[m.source], mark if stored is not None else None)
         batches[m.source] = arrivals
+        lookups = lookups_for(m, staged_all)
         if stored is None:
-            _publish(store, result, name, m.build(arrivals, **lookups_for(m, staged_all)), log, "silver")
-            continue
-        candidates = m.candidates(arrivals, **lookups_for(m, staged_all))
-        if only is None and candidates.isEmpty():
-            result.tables[name] = stored
+            tasks.append(lambda name=name, m=m, a=arrivals, lk=lookups: _publish(store, result, name, m.build(a, **lk), log, "silver"))
             continue
-        _publish(store, result, name, m.merge(stored, candidates), log, "silver")
+
+        def merge_one(name=name, m=m, a=arrivals, lk=lookups, stored=stored):
+            candidates = m.candidates(a, **lk)
+            if only is None and candidates.isEmpty():
+                with _RESULT_LOCK:
+                    result.tables[name] = stored
+                return
+            _publish(store, result, name, m.merge(stored, candidates), log, "silver")
+
+        tasks.append(merge_one)
+    _in_parallel(tasks)
 
     t = result.tables
     fact = store.read("fct_order_items")
@@ -239,8 +286,6 @@ def build_incremental(
             fact, changed, t["silver_order_items"], t["silver_orders"], t["silver_customers"]
         )
     if derived:
-        if new_fact is None:
-            new_fact = fact
         publish_derived(store, result, log, new_fact)
     elif new_fact is not None:
         _publish(store, result, "fct_order_items", new_fact, log, "gold")

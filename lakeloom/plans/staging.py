@@ -10,17 +10,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from lakeloom.functions.columns import lenient_timestamp, rounded_int, to_ntz, utc_instant
-
-
-def _get(df: DataFrame, name: str, dtype: str) -> Column:
-    """A raw column, or a typed NULL when the file set lacks it."""
-    if name in df.columns:
-        return F.col(name)
-    return F.lit(None).cast(dtype)
+from pyspark.sql import DataFrame
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL for each kind, given the quoted source column. Expressions are passed
+# to ``selectExpr`` as text, which builds the projection in one call.
+_KIND_SQL = {
+    "text": "CAST({c} AS STRING)",
+    "int": "TRY_CAST({c} AS INT)",
+    "bigint": "TRY_CAST({c} AS BIGINT)",
+    "double": "TRY_CAST({c} AS DOUBLE)",
+    "date": "TRY_CAST({c} AS DATE)",
+    "count": "TRY_CAST(ROUND(TRY_CAST({c} AS DOUBLE)) AS INT)",
+    "ts": "TRY_CAST(CAST({c} AS STRING) AS TIMESTAMP_NTZ)",
+    "ntz": "TRY_CAST({c} AS TIMESTAMP_NTZ)",
+    "instant": (
+        "CONVERT_TIMEZONE(CURRENT_TIMEZONE(), 'UTC', "
+        "CAST(TRY_CAST(CAST({c} AS STRING) AS TIMESTAMP) AS TIMESTAMP_NTZ))"
+    ),
+}
+_NULL_TYPE = {"text": "STRING", "count": "DOUBLE", "ts": "STRING", "ntz": "TIMESTAMP_NTZ", "instant": "STRING"}
 
 
 def conform(df: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
@@ -29,25 +42,17 @@ def conform(df: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
     Kinds: ``text`` (cast), ``int`` / ``bigint`` / ``double`` / ``date``
     (``try_cast``), ``count`` (double rounded to int), ``ts`` (source
     timestamp text), ``ntz`` (an existing timestamp) and ``instant`` (ISO
-    text with offset).
+    text with offset, as the zoneless UTC instant). A source column missing
+    from the file set becomes a typed NULL.
     """
-    out = []
+    present = set(df.columns)
+    exprs = []
     for source, kind, target in spec:
-        if kind == "text":
-            out.append(_get(df, source, "string").cast("string").alias(target))
-        elif kind in ("int", "bigint", "double", "date"):
-            out.append(_get(df, source, kind).try_cast(kind).alias(target))
-        elif kind == "count":
-            out.append(rounded_int(_get(df, source, "double")).alias(target))
-        elif kind == "ts":
-            out.append(lenient_timestamp(_get(df, source, "string")).alias(target))
-        elif kind == "ntz":
-            out.append(to_ntz(_get(df, source, "timestamp_ntz")).alias(target))
-        elif kind == "instant":
-            out.append(utc_instant(_get(df, source, "string")).alias(target))
-        else:
+        if kind not in _KIND_SQL:
             raise ValueError(f"unknown kind {kind!r}")
-    return df.select(*out)
+        c = _quote(source) if source in present else f"CAST(NULL AS {_NULL_TYPE.get(kind, kind.upper())})"
+        exprs.append(f"{_KIND_SQL[kind].format(c=c)} AS {_quote(target)}")
+    return df.selectExpr(*exprs)
 
 
 _LINEAGE = [

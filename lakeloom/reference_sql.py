@@ -50,7 +50,16 @@ def statement(name: str) -> str:
 
 
 # Files that exist only as building blocks of other statements.
-_HELPERS = {"orders_silver_before_cutoff", "orders_arrived_after_target", "orders_batch_latest"}
+_HELPERS = {
+    "orders_silver_before_cutoff",
+    "orders_arrived_after_target",
+    "orders_batch_latest",
+    "slice_orders",
+    "slice_order_items",
+    "slice_customers",
+    "slice_products",
+    "slice_sellers",
+}
 
 
 def reference_sql() -> dict[str, str]:
