@@ -83,7 +83,7 @@ def _publish(store: TableStore | CheckpointedTables, result: BuildResult, name:
 _POOL: ThreadPoolExecutor | None = None
 
 
-def _in_parallel(tasks: list[Callable[[], object]]) -> None:
+def run_concurrently(tasks: list[Callable[[], object]]) -> None:
     """Run independent table writes as concurrent Spark jobs; re-raise the first failure.
 
     The pool lives as long as the process: each driver thread holds its own
@@ -112,7 +112,7 @@ def publish_derived(store: TableStore | CheckpointedTables, result: BuildResult,
     tasks = [lambda n=n, df=df, layer=layer: _publish(store, result, n, df, log, layer) for n, df, layer in jobs]
     if fact is not None:
         tasks.append(lambda: _publish(store, result, "fct_order_items", fact, log, "gold"))
-    _in_parallel(tasks)
+    run_concurrently(tasks)
     _publish(store, result, "fct_daily_sales", gold.fct_daily_sales(result.tables["fct_order_items"]), log, "gold")
 
 
@@ -137,7 +137,7 @@ def build_full_refresh(
     log = RunLog(run_type=run_type)
     result = BuildResult(log=log)
     staged = stage_all(bronze)
-    _in_parallel(
+    run_concurrently(
         [
             lambda name=name, m=m: _publish(
                 store, result, name, m.build(staged[m.source], **lookups_for(m, staged)), log, "silver"
@@ -270,7 +270,7 @@ def build_incremental(
             _publish(store, result, name, m.merge(stored, candidates), log, "silver")
 
         tasks.append(merge_one)
-    _in_parallel(tasks)
+    run_concurrently(tasks)
 
     t = result.tables
     fact = store.read("fct_order_items")

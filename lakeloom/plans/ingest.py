@@ -254,9 +254,13 @@ def ingest(
     run_type: str | None = None,
     run_log_path: str | None = None,
     source_path: str = "landing",
+    available: Sequence[str] | None = None,
 ) -> DataFrame:
     """One load run; returns rows appended per (table_name, batch_id).
 
+    ``available`` may pass the existing folder names when the caller already
+    listed them (the reference folder included when present).
+
     Every table is appended once (all its chosen folders in one write),
     then the cursor moves to the last daily folder loaded, then the run is
     logged, also when nothing was loaded.
@@ -265,9 +269,11 @@ def ingest(
     state = read_state(state_store)
     if state.last_run is not None and run_instant <= state.last_run:
         raise ValueError("each run's arrival instant must be later than the previous run's")
-    available = [r["batch_id"] for r in land.list_batches(spark, landing).collect()]
-    if land.has_reference(spark, landing):
-        available.append(land.REFERENCE_BATCH)
+    if available is None:
+        available = land.list_batch_names(spark, landing)
+        if land.has_reference(spark, landing):
+            available.append(land.REFERENCE_BATCH)
+    available = list(available)
     if not state.reference_loaded and land.REFERENCE_BATCH not in available:
         reference_done = True
     else:
@@ -275,17 +281,21 @@ def ingest(
     chosen = pending_batches(available, state.cursor, reference_done, mode, cutoff, state.cutoff)
     chosen = [b for b in chosen if b in available]
     stamp = iso_instant(run_instant)
-    rows_total = 0
-    loaded_tables = []
-    for table in schemas.ALL_TABLES:
+    appended: dict[str, int] = {}
+
+    def load(table: str) -> None:
         df = land.read_landing(spark, landing, table, chosen)
         if df is None:
-            continue
+            return
         stamped = stamp_lineage(df, stamp, source_path, schemas.LANDING_FILE[table])
-        n = append_bronze(stamped.select(*schemas.columns(schemas.bronze_columns(table))), bronze_root, table)
-        if n:
-            rows_total += n
-            loaded_tables.append(table)
+        appended[table] = append_bronze(stamped.select(*schemas.columns(schemas.bronze_columns(table))), bronze_root, table)
+
+    # Tables are independent: their appends run as concurrent jobs.
+    from lakeloom.plans.build import run_concurrently
+
+    run_concurrently([lambda t=t: load(t) for t in schemas.ALL_TABLES])
+    loaded_tables = [t for t in schemas.ALL_TABLES if appended.get(t)]
+    rows_total = sum(appended.values())
     days = [b for b in chosen if b != land.REFERENCE_BATCH]
     new_state = IngestState(
         cursor=max(days) if days else state.cursor,
