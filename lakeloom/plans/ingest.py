@@ -255,11 +255,13 @@ def ingest(
     run_log_path: str | None = None,
     source_path: str = "landing",
     available: Sequence[str] | None = None,
+    folders: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """One load run; returns rows appended per (table_name, batch_id).
 
     ``available`` may pass the existing folder names when the caller already
-    listed them (the reference folder included when present).
+    listed them (the reference folder included when present), and
+    ``folders`` each daily table's own folder names.
 
     Every table is appended once (all its chosen folders in one write),
     then the cursor moves to the last daily folder loaded, then the run is
@@ -269,8 +271,10 @@ def ingest(
     state = read_state(state_store)
     if state.last_run is not None and run_instant <= state.last_run:
         raise ValueError("each run's arrival instant must be later than the previous run's")
+    if folders is None:
+        folders = land.folders_by_table(spark, landing)
     if available is None:
-        available = land.list_batch_names(spark, landing)
+        available = sorted({f for names in folders.values() for f in names})
         if land.has_reference(spark, landing):
             available.append(land.REFERENCE_BATCH)
     available = list(available)
@@ -284,7 +288,7 @@ def ingest(
     appended: dict[str, int] = {}
 
     def load(table: str) -> None:
-        df = land.read_landing(spark, landing, table, chosen)
+        df = land.read_landing(spark, landing, table, chosen, folders.get(table))
         if df is None:
             return
         stamped = stamp_lineage(df, stamp, source_path, schemas.LANDING_FILE[table])
