@@ -107,6 +107,9 @@ class CheckpointedTables:
         return self._frames.get(name)
 
     def publish(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> tuple[DataFrame, int | None]:
-        frozen = df.checkpoint(eager=True)
+        # A merge yields the untouched partitions plus the re-ranked ones; without a cap the
+        # partition count would grow with every step. Coalescing merges partitions, no shuffle.
+        limit = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        frozen = df.coalesce(limit).checkpoint(eager=True)
         self._frames[name] = frozen
         return frozen, None
