@@ -1 +1 @@
-"""Operators that prepare text corpora for training language models."""
+"""Operators that turn a raw text corpus into training data."""

@@ -9,8 +9,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeloom.session import scratch_dir
 
@@ -18,20 +19,24 @@ from lakeloom.session import scratch_dir
 BLANKS = "[\\x20\\x09-\\x0D]+"
 #: Bytes of text that one step of a Python task works on; a longer document is a step of its own.
 SLICE_BYTES = 2 << 20
+#: Sessions whose workers have this package.
+_SHIPPED: set[str] = set()
 
 
-_SHIPPED: set[str] = set()
+def ship_package(spark: SparkSession) -> None:
+    """Let the Python workers of the session import this package, wherever the session was started."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    if context.applicationId in _SHIPPED or not package.is_dir():  # a package in an archive came with --py-files
+        return
+    # The driver serves the archive from this folder as long as the session lives.
+    archive = Path(tempfile.mkdtemp(prefix="package-")) / package.name
+    context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+    _SHIPPED.add(context.applicationId)
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """``df.mapInArrow``, after handing this package to the session's Python workers once."""
-    context = df.sparkSession.sparkContext
-    if context.applicationId not in _SHIPPED:
-        package = Path(__file__).resolve().parents[1]
-        # The session serves the archive from this folder of the driver as long as it lives.
-        archive = Path(tempfile.mkdtemp(prefix="package-")) / package.name
-        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
-        _SHIPPED.add(context.applicationId)
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with this package on the workers."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.common import slices, stored
+from lakeloom.llm.common import map_batches, slices, stored
 from lakeloom.llm.token_encoding import PieceEncoder, encoder, pieces
 
 LEAF_CHARS = 512
@@ -125,7 +125,7 @@ def token_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *trees], ["doc_id", "text_hash", "chars", "tokens"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, chars array<long>, tokens array<long>"
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(build, schema)
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), build, schema)
 
 
 def recount_masked(docs: DataFrame, trees: DataFrame, tokenizer_file: str, pattern: str, mask: str) -> DataFrame:
@@ -148,7 +148,7 @@ def recount_masked(docs: DataFrame, trees: DataFrame, tokenizer_file: str, patte
     touched = docs.select("doc_id", "text").where(F.col("text").rlike(pattern)).withColumn("text_hash", F.xxhash64("text"))
     joined = touched.alias("d").join(trees.alias("t"), F.expr("d.doc_id <=> t.doc_id and d.text_hash = t.text_hash"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, chars array<long>, tokens array<long>, n_edits long, encoded_chars long"
-    return joined.select("d.doc_id", "d.text", "d.text_hash", "t.chars", "t.tokens").mapInArrow(recount, schema)
+    return map_batches(joined.select("d.doc_id", "d.text", "d.text_hash", "t.chars", "t.tokens"), recount, schema)
 
 
 def masked_token_counts(docs: DataFrame, tokenizer_file: str, pattern: str, mask: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.common import binary_text, slices
+from lakeloom.llm.common import binary_text, map_batches, slices
 
 UNKNOWN = "und"
 ORDER = 4
@@ -31,9 +31,10 @@ _PLAIN = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupp
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
-    """Buckets of the n-grams of ``text`` between two blanks, without those of blanks alone."""
+    """Buckets of the n-grams of ``text`` between blanks; a text with a letter has at least one."""
     plain = _PLAIN[np.frombuffer(b" " + text + b" ", np.uint8)]
-    plain = plain[np.append(True, (plain[1:] != 32) | (plain[:-1] != 32))].astype(np.uint32)
+    plain = plain[np.append(True, (plain[1:] != 32) | (plain[:-1] != 32))]
+    plain = np.append(plain, 32).astype(np.uint32) if len(plain) > 1 else plain[:0].astype(np.uint32)
     n = max(len(plain) - ORDER + 1, 0)
     mixed = sum((plain[i : i + n] * f for i, f in enumerate(_FACTORS)), np.zeros(n, np.uint32))
     return mixed >> np.uint32(32 - BUCKETS.bit_length() + 1)
@@ -100,7 +101,7 @@ def learn_languages(labelled: DataFrame, max_documents: int = 3000) -> LanguageM
         lang, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(bucket), pa.array(counts[lang, bucket])], ["lang", "bucket", "n"])
 
-    totals = sample.mapInArrow(tally, "lang long, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    totals = map_batches(sample, tally, "lang long, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full((BUCKETS, len(languages)), 0.5)
     counts[totals["bucket"], totals["lang"]] += totals["n"]
     return LanguageModel(languages, counts / counts.sum(axis=0))
@@ -117,4 +118,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     lettered = F.when(F.col("text").rlike("\\p{L}"), binary_text())
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
-    return docs.select("doc_id", lettered.alias("text")).mapInArrow(predict, schema)
+    return map_batches(docs.select("doc_id", lettered.alias("text")), predict, schema)

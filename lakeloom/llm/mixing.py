@@ -78,11 +78,12 @@ def _chosen(docs: DataFrame, weights: Sequence[float], budget_share: float, max_
     taken = running_total(arrivals, ["queue"], "slot", "finish", "size").where(F.col("total") <= budget + 0.5)
     cuts = taken.groupBy("feed", "turn").agg(F.max("place").alias("place"))
     cuts = cuts.groupBy("feed").agg(F.collect_list("place").alias("cuts"))
-    feeds = stored(feeds.join(cuts, "feed", "left"), "mix-cuts").withColumnRenamed("feed", "__feed")
+    goals = stored(feeds.join(cuts, "feed", "left"), "mix-cuts")
+    goals = goals.select(F.col("feed").alias("__feed"), F.struct("source_size", "target", "cuts").alias("__goal"))
 
-    placed = docs.withColumns({"__feed": F.struct("source"), "__place": _place(seed)}).join(feeds, "__feed")
-    copies = F.coalesce(F.size(F.filter("cuts", lambda cut: cut >= F.col("__place"))), F.lit(0))
-    mixed = F.struct(n_words(F.col("text")).alias("size"), "source_size", "target", F.greatest(copies, F.lit(0)).alias("copies"))
+    placed = docs.withColumns({"__feed": F.struct("source"), "__place": _place(seed)}).join(goals, "__feed")
+    copies = F.coalesce(F.size(F.filter("__goal.cuts", lambda cut: cut >= F.col("__place"))), F.lit(0))
+    mixed = F.struct(n_words(F.col("text")).alias("size"), "__goal.source_size", "__goal.target", F.greatest(copies, F.lit(0)).alias("copies"))
     return placed.select(*(docs[c] for c in docs.columns), mixed.alias("__mix"))
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.common import binary_text, offsets, slices
+from lakeloom.llm.common import binary_text, map_batches, offsets, slices
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -171,7 +171,7 @@ def repetition_report(docs: DataFrame, limits: RepetitionLimits = RepetitionLimi
             columns |= {c: found[c] for c in ("covered_fraction", "longest_repeat")}
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | {k: pa.array(v) for k, v in columns.items()})
 
-    return docs.select("doc_id", binary_text().alias("text")).mapInArrow(judge, schema)
+    return map_batches(docs.select("doc_id", binary_text().alias("text")), judge, schema)
 
 
 def drop_repetitive(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
@@ -183,4 +183,4 @@ def drop_repetitive(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits
             found = measure(text.cast(pa.large_binary() if pa.types.is_large_string(text.type) else pa.binary()), limits.min_passage)
             yield batch.filter(pa.array(verdicts(found, limits)[1]))
 
-    return docs.mapInArrow(passing, docs.schema)
+    return map_batches(docs, passing, docs.schema)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.common import binary_text, slices, stored
+from lakeloom.llm.common import binary_text, map_batches, ship_package, slices, stored
 from lakeloom.llm.components import connected_components
 
 HASH_SEED = 42
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long"
-    return docs.select("doc_id", binary_text().alias("text")).mapInArrow(compute, schema)
+    return map_batches(docs.select("doc_id", binary_text().alias("text")), compute, schema)
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -167,6 +167,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         F.least(own, other).alias("first"), F.greatest(own, other).alias("second"), (own > other).cast("int").alias("side")))
     tiled = members.select("band", "key", "fingerprint", F.inline(tile))
     share = F.pmod(F.xxhash64("band", "key", "first", "second"), F.lit(_shares(prints)))
+    ship_package(prints.sparkSession)
     shares = tiled.withColumn("share", share).groupBy("share")
     return shares.applyInArrow(lambda table: _links_in(table, max_bits), "a long, b long").where("a != b").distinct()
 
@@ -191,10 +192,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Documents without an id can't be told apart and are kept.
+    Rows that share an id count as one document. Documents without an id can't be told apart and are kept.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    text = F.xxhash64("text")
+    first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), text)).orderBy(text)
     kept = docs.join(copies, docs["doc_id"] == copies["__copy"], "left_anti").withColumn("__row", F.row_number().over(first))
     return kept.where("__row = 1 or doc_id is null").drop("__row")

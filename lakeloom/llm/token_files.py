@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.common import offsets, slices
+from lakeloom.llm.common import map_batches, offsets, slices
 from lakeloom.llm.token_encoding import encoder
 
 STRIPE_BYTES = 16 << 20
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             start += int(ends[-1])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    writer = ordered.mapInArrow(encode, _schema(docs)).write.option("orc.stripe.size", STRIPE_BYTES)
+    writer = map_batches(ordered, encode, _schema(docs)).write.option("orc.stripe.size", STRIPE_BYTES)
     writer.option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").option("compression", "zstd").orc(path)
 
 
@@ -72,7 +72,7 @@ def token_report(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "start", "n_tokens", "ids_crc32"])
 
     schema = _schema(stored).replace("ids array<int>", "n_tokens long, ids_crc32 long")
-    rows = stored.mapInArrow(check, schema)
+    rows = map_batches(stored, check, schema)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     sizes = stored.groupBy("part").agg(F.sum(F.size("ids").cast("long")).alias("held"))
     before = sizes.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))

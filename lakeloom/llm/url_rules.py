@@ -22,6 +22,8 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.llm.common import map_batches
+
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 
@@ -107,4 +109,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), *texts], ["page_id", "host", "path", "rule", "verdict"])
 
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, host string, path string, rule string, verdict string"
-    return pages.select("page_id", "url").mapInArrow(judge, schema)
+    return map_batches(pages.select("page_id", "url"), judge, schema)
