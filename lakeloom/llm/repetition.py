@@ -55,49 +55,49 @@ def _totals(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[ends])
 
 
-def repeated_lengths(words: np.ndarray, triples: np.ndarray) -> np.ndarray:
+def _begin(*columns: np.ndarray) -> np.ndarray:
+    """For each row of the sorted ``columns``, the place of the first row that equals it."""
+    change = np.append(True, np.logical_or.reduce([np.diff(c) != 0 for c in columns]))
+    return np.maximum.accumulate(np.where(change, np.arange(len(change)), 0))
+
+
+def repeated_lengths(words: np.ndarray, repeated: np.ndarray) -> np.ndarray:
     """For each position, the words of the longest passage from there that its document holds elsewhere too.
 
-    ``words`` has a number for each word of each document, ``triples`` one for the three words from each
-    position; numbers are equal only within a document. Passages of under three words count as 0.
+    ``words`` has a number for each word of each document, equal only within a document. ``repeated`` has the positions whose
+    next three words occur again. Passages of under three words count as 0.
     """
     n = len(words)
     longest = np.zeros(n, np.int64)
-    # A rank is the place at which the suffixes that are still equal begin in the suffix array.
-    sizes = np.bincount(triples)
-    rank = (np.cumsum(sizes) - sizes)[triples]
-    rank = np.append(rank, np.arange(n, 2 * n))  # past the end, nothing is equal
-    tied = repeated = np.flatnonzero(sizes[triples] > 1)
     if not len(repeated):
         return longest
-    levels, step = [], WINDOW
+    padded = np.append(words, -np.arange(1, 2 * WINDOW))  # past the end, nothing is equal
+    # A rank is the place at which the suffixes that are still equal begin in the suffix array.
+    places = np.union1d(repeated, repeated + WINDOW)
+    heads = [padded[places + i] for i in range(WINDOW)]
+    order = np.lexsort(heads[::-1])
+    rank = np.zeros(n + WINDOW, np.int64)
+    rank[places[order]] = _begin(*(h[order] for h in heads))
+    tied, levels, step = repeated, [], WINDOW
     while len(tied):
         levels.append((step, rank.copy()))
-        key = rank[tied] * (2 * n) + rank[tied + step]
+        key = rank[tied] * (len(places) + 1) + rank[tied + step]
         order = np.argsort(key)
-        tied, key = tied[order], key[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key))))
-        old = rank[tied]
-        begun = np.flatnonzero(np.diff(old, prepend=-1))
-        base = np.repeat(begun, np.diff(np.append(begun, len(old))))
-        rank[tied] = old + first[group] - base
-        tied = tied[np.diff(np.append(first, len(key)))[group] > 1]
+        tied, first = tied[order], _begin(key[order])
+        rank[tied] += first - _begin(rank[tied])
+        tied = tied[np.bincount(first)[first] > 1]
         step *= 2
     suffixes = repeated[np.argsort(rank[repeated])]
     left, right = suffixes[:-1].copy(), suffixes[1:].copy()
     common = np.zeros(len(left), np.int64)
-    padded = np.append(words, [-1, -2])
     for step, ranks in reversed(levels):
         same = ranks[left] == ranks[right]
-        common[same] += step
-        left[same] += step
-        right[same] += step
+        for end in (common, left, right):
+            end[same] += step
     for _ in range(WINDOW - 1):
-        same = (padded[np.minimum(left, n)] == padded[np.minimum(right, n + 1)]) & (common > 0)
-        common[same] += 1
-        left[same] += 1
-        right[same] += 1
+        same = (padded[left] == padded[right]) & (common > 0)
+        for end in (common, left, right):
+            end[same] += 1
     longest[suffixes[:-1]] = common
     np.maximum.at(longest, suffixes[1:], common)
     return longest
@@ -117,15 +117,13 @@ def measure(texts: pa.Array, min_passage: int) -> dict[str, np.ndarray]:
     pairs, _ = pd.factorize(words[:-1] * vocabulary + words[1:])
     whole = np.flatnonzero(doc[:-2] == doc[2:])
     keys = (doc[whole] * (n + 1) + pairs[whole]) * vocabulary + words[whole + 2]
-    codes, distinct = pd.factorize(keys)
-    triples = np.arange(len(distinct), len(distinct) + n)  # the last two words of a document begin no triple
-    triples[whole] = codes
+    codes, _ = pd.factorize(keys)
     again = np.zeros(n + 2, bool)
     twice = whole[np.bincount(codes, minlength=1)[codes] > 1]
     for shift in range(WINDOW):
         again[twice + shift] = True
 
-    repeat = repeated_lengths(doc * vocabulary + words, triples)
+    repeat = repeated_lengths(doc * vocabulary + words, twice)
     longest = np.zeros(len(docs), np.int64)
     filled = np.flatnonzero(lengths)
     if len(filled):

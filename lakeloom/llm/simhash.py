@@ -69,7 +69,7 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     """Plane ``i`` has bit ``i`` of every fingerprint, packed into 64-bit words."""
     bits = np.unpackbits(prints.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     packed = np.packbits(bits.T, axis=1, bitorder="little")
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+    return np.ascontiguousarray(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))).view(np.uint64)
 
 
 def within(left: np.ndarray, right: np.ndarray, max_bits: int) -> np.ndarray:
