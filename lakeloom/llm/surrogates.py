@@ -45,7 +45,7 @@ GIVEN_NAMES = {
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ka ke la le ma mo", "cyrillic": "ба бе бо да де до ва ве га го ка ке ла ле ма мо"}
 
 KINDS = (
-    Kind("mail", r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
+    Kind("mail", r"(?<![\p{L}\w.%+-])[\p{L}0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     Kind("address", r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])"),
     Kind("card", r"(?<![\w.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"),
     Kind("phone", r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z])"),
@@ -80,7 +80,7 @@ def _like(text: Column, digest: Column) -> Column:
     """``text`` with other letters and digits in the same places."""
     def draw(char: Column, place: Column) -> Column:
         digit, letter = _drawn(digest, place, F.lit("0123456789"), 10), _drawn(digest, place, F.lit(LETTERS), 26)
-        return F.when(char.rlike("[0-9]"), digit).when(char.rlike("[A-Za-z]"), letter).otherwise(char)
+        return F.when(char.rlike("[0-9]"), digit).when(char.rlike("\\p{L}"), letter).otherwise(char)
 
     return F.array_join(F.transform(F.split(text, ""), draw), "")
 
