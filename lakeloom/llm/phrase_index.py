@@ -2,7 +2,8 @@
 
 The index stores a posting (term, document, position) for each training word that also occurs in a benchmark item. A search for
 a window of consecutive benchmark words starts from its rarest terms: their postings, each moved back by the term's place
-in the window, must meet at one start. Only documents where they meet are read again, to confirm the other
+in the benchmark text, must meet at one start. Overlapping windows mostly share these terms, so a posting is looked up once
+for each place in a benchmark text, not for each window. Only documents where they meet are read again, to confirm the other
 words. Confirmed in order, the window is an exact match; with all its words close by, in any order, a proximity match.
 
 Defined results: NULL and empty texts have no words and no matches, nor do items without words. An item shorter than a
@@ -38,12 +39,15 @@ def _key() -> Column:
 
 
 def windows_of(items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``item_id``, ``window`` (its number) and ``words`` of every run of ``size`` words, or of a whole shorter item."""
+    """Every distinct run of ``size`` words, or of all words of a shorter item.
+
+    Has ``words``, the ``items`` that hold them, and where one of these has them: ``passage``, a number for its text, and ``at``.
+    """
     words = items.select("item_id", F.filter(terms(F.col("text")), lambda w: w != "").alias("all")).where(F.size("all") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - size + 1, F.lit(1)))
-    runs = words.select("item_id", "all", F.explode(starts).alias("at")).select("item_id", F.slice("all", F.col("at"), size).alias("words"))
-    runs = runs.groupBy("words").agg(F.collect_set("item_id").alias("items"), F.count(F.lit(1)).alias("n"))
-    return runs.select(F.xxhash64("words").alias("window"), "words", "items")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all") - size, F.lit(0)))
+    runs = words.select("item_id", "all", F.xxhash64("all").alias("passage"), F.explode(starts).alias("at"))
+    runs = runs.withColumn("words", F.slice("all", F.col("at") + 1, size)).groupBy("words")
+    return runs.agg(F.collect_set("item_id").alias("items"), F.min(F.struct("passage", "at")).alias("place")).select("words", "items", "place.*")
 
 
 def index_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -73,15 +77,22 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: i
                       F.count_if(F.col("term") == -1).alias("rows"))
 
     frequency = postings.where("term >= 0").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    placed = windows.select("window", F.posexplode("words").alias("offset", "word")).join(vocabulary, "word").join(frequency, "term")
-    by_rarity = Window.partitionBy("window").orderBy("n", "offset")
-    rarest = placed.withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= RAREST).select("window", "term", "offset")
-    rarest = stored(rarest, "rarest-terms")
-    needed = windows.select("window", F.least(F.size("words"), F.lit(RAREST)).alias("needed"))
-    starts = postings.join(rarest, "term").groupBy("doc", "window", (F.col("position") - F.col("offset")).alias("start"))
-    starts = starts.agg(F.count_distinct("offset").alias("met")).join(needed, "window").where("met = needed")
-    candidates = starts.join(windows, "window").groupBy("doc").agg(F.collect_list(F.struct("start", "words", "items")).alias("found"))
-    candidates = stored(candidates, "phrase-candidates")
+    placed = windows.select("passage", "at", F.posexplode("words").alias("offset", "word")).join(vocabulary, "word").join(frequency, "term")
+    by_rarity = Window.partitionBy("passage", "at").orderBy("n", "offset")
+    rarest = placed.withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= RAREST)
+    rarest = stored(rarest.select("passage", "at", "term", (F.col("at") + F.col("offset")).alias("place")), "rarest-terms")
+
+    # A bit stands for a place in the benchmark text, modulo the bits of a long. The text confirms what they suggest.
+    bits = F.bit_or(F.expr("shiftleft(1L, place % 64)"))
+    needs = rarest.groupBy("passage", "at").agg(bits.alias("needed"), F.count(F.lit(1)).alias("known"))
+    needs = windows.join(needs, ["passage", "at"]).where(F.col("known") == F.least(F.size("words"), F.lit(RAREST)))
+    fewest = needs.groupBy("passage").agg(F.min(F.bit_count("needed")).alias("fewest"))
+    anchors = rarest.select("passage", "term", "place").distinct().join(fewest, "passage")
+    meetings = postings.join(anchors, "term").groupBy("doc", "passage", "fewest", (F.col("position") - F.col("place")).alias("begin"))
+    meetings = meetings.agg(bits.alias("met")).where(F.bit_count("met") >= F.col("fewest"))
+    starts = meetings.join(needs, "passage").where(F.col("met").bitwiseAND(F.col("needed")) == F.col("needed"))
+    starts = starts.withColumn("start", F.col("begin") + F.col("at")).where("start >= 0")
+    candidates = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "words", "items")).alias("found")), "phrase-candidates")
 
     texts = docs.select(_key(), "text").join(candidates, "doc").select("doc", "found", terms(F.col("text")).alias("all"))
     length = F.size("match.words")
