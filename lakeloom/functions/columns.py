@@ -24,24 +24,20 @@ def lenient_timestamp(c: str | Column) -> Column:
     return col(c).cast("string").try_cast("timestamp_ntz")
 
 
-def utc_instant(c: str | Column) -> Column:
-    """ISO-8601 text with a UTC offset as the zoneless UTC instant it names.
+def utc_instant_sql(expression: str) -> str:
+    """SQL for ISO-8601 text as the zoneless UTC instant it names; unparseable text is NULL.
 
-    The offset is applied (``...T08:00:00+02:00`` becomes ``06:00:00``),
-    whatever the session time zone is. Unparseable text is NULL.
+    The offset is applied (``...T08:00:00+02:00`` becomes ``06:00:00``), text without one is read as UTC. The session
+    time zone plays no part, so an hour that a local clock shows twice keeps its two instants.
     """
-    local = col(c).cast("string").try_cast("timestamp")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local.cast("timestamp_ntz"))
+    text = f"CAST({expression} AS STRING)"
+    instant = f"TIMESTAMPADD(MICROSECOND, UNIX_MICROS(TRY_CAST({text} AS TIMESTAMP)), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return f"CASE WHEN {text} RLIKE ':[0-9.]+ *([A-Za-z]|[+-][0-9])' THEN {instant} ELSE TRY_CAST({text} AS TIMESTAMP_NTZ) END"
 
 
-def to_ntz(c: str | Column) -> Column:
-    """A timestamp column of either flavour as a zoneless timestamp."""
-    return col(c).try_cast("timestamp_ntz")
-
-
-def rounded_int(c: str | Column) -> Column:
-    """A count stored as a double (``40.0``) as an integer, rounding non-integral values."""
-    return F.round(col(c).try_cast("double")).try_cast("int")
+def utc_instant(column: str) -> Column:
+    """A column of ISO-8601 text as zoneless UTC instants."""
+    return F.expr(utc_instant_sql(f"`{column}`"))
 
 
 def clean_lower(c: str | Column) -> Column:
@@ -78,9 +74,10 @@ def exact_sum(c: str | Column) -> Column:
     """Sum of a double column added exactly as decimals, returned as a double.
 
     Plain double sums depend on the order rows meet in, so they differ
-    between partitionings and between an incremental run and a rebuild.
+    between partitionings and between an incremental run and a rebuild. A value
+    that is no number, or has over 28 digits before the point, raises an error.
     """
-    return F.sum(col(c).try_cast(EXACT_MONEY)).cast("double")
+    return F.sum(col(c).cast(EXACT_MONEY)).cast("double")
 
 
 def date_key(c: str | Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeloom import schemas
 from lakeloom.functions.columns import utc_instant
+from lakeloom.jobs.models import CALENDAR
 from lakeloom.operators.dedup import upsert
 from lakeloom.operators.compare import diff_by_key
 from lakeloom.plans import build, checks, silver, staging
@@ -45,7 +46,7 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 def build_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "full-refresh")
     result = build.build_full_refresh(
-        spark, read_all_bronze(spark, root), store, as_of=checks.DEFAULT_AS_OF, run_log_path=f"{store.root}/run_log"
+        spark, read_all_bronze(spark, root), store, as_of=checks.DEFAULT_AS_OF, must_pass=False, calendar=CALENDAR, run_log_path=f"{store.root}/run_log"
     )
     return result.counts(spark)
 
@@ -54,8 +55,8 @@ def build_incremental(spark: SparkSession, root: str) -> DataFrame:
     bronze = read_all_bronze(spark, root)
     store = _store(spark, "incremental")
     early = {t: arrived_by(df, START_CUTOFF) for t, df in bronze.items()}
-    build.build_full_refresh(spark, early, store, as_of=checks.DEFAULT_AS_OF)
-    result = build.build_incremental(spark, bronze, store, as_of=checks.DEFAULT_AS_OF)
+    build.build_full_refresh(spark, early, store, as_of=checks.DEFAULT_AS_OF, must_pass=False, calendar=CALENDAR)
+    result = build.build_incremental(spark, bronze, store, as_of=checks.DEFAULT_AS_OF, must_pass=False, calendar=CALENDAR)
     counts = {n: (result.rows.get(n) if n in result.rows else None) for n in schemas.PUBLISHED}
     missing = [n for n, v in counts.items() if v is None]
     for n in missing:

@@ -6,12 +6,17 @@ raw ``bronze_<table>.parquet`` tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans import gold, reports, silver, staging
 from lakeloom.plans.build import build_tables
 from lakeloom.sources.bronze import read_all_bronze, read_bronze
 
+#: The date dimension covers these years at most.
+CALENDAR = (dt.date(2016, 1, 1), dt.date(2019, 1, 1))
+
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_products(read_bronze(spark, root, "products"))
@@ -54,7 +59,7 @@ def silver_quarantine_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return gold.dim_date(silver_orders(spark, root))
+    return gold.dim_date(silver_orders(spark, root), CALENDAR)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:

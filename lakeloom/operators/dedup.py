@@ -43,11 +43,6 @@ def latest_by_key(
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def max_arrival(df: DataFrame, column: str = "_ingested_at") -> Column:
-    """Aggregate: the greatest arrival instant, or 1900-01-01 for an empty table."""
-    return F.coalesce(F.max(column), F.lit(EPOCH_WATERMARK).cast("timestamp_ntz"))
-
-
 def new_arrivals(source: DataFrame, watermark: Column | str | None, arrival: Column | None = None) -> DataFrame:
     """Rows of ``source`` whose arrival instant is strictly after ``watermark``.
 

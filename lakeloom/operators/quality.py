@@ -74,13 +74,16 @@ def check_column_pair(df: DataFrame, a: str, b: str, or_equal: bool = True, wher
 
 
 def check_expression(
-    df: DataFrame, expression: Column, group_by: Sequence[str] = (), where: Column | None = None
+    df: DataFrame, expression: Column, group_by: Sequence[str] | None = None, where: Column | None = None
 ) -> DataFrame:
-    """Rows (or groups, when ``group_by`` is given and the expression aggregates) where it is false."""
+    """Rows where ``expression`` is false; NULL is no failure.
+
+    With ``group_by`` the expression aggregates, and the groups where it is false are returned; an empty list makes the whole table one group.
+    """
     rows = df.where(where) if where is not None else df
-    if group_by:
-        return rows.groupBy(*group_by).agg(expression.alias("result")).where(~F.col("result"))
-    return rows.where(F.coalesce(~expression, F.lit(False)))
+    if group_by is None:
+        return rows.where(~expression)
+    return rows.groupBy(*group_by).agg(expression.alias("result")).where(~F.col("result"))
 
 
 def check_reconciles(df: DataFrame, actual: str, expected: Column, tolerance: float = 0.0001) -> DataFrame:

@@ -42,8 +42,7 @@ def hash_sample_keys(orders: DataFrame, customers: DataFrame, n: int = DEFAULT_S
 
 
 def _keys(df: DataFrame, column: str, as_name: str | None = None) -> DataFrame:
-    out = df.select(F.col(column).alias(as_name or column)).where(F.col(as_name or column).isNotNull()).distinct()
-    return F.broadcast(out)
+    return df.select(F.col(column).alias(as_name or column)).where(F.col(as_name or column).isNotNull()).distinct()
 
 
 def slice_geolocation(geolocation: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def slice_geolocation(geolocation: DataFrame, customers: DataFrame, sellers: Dat
         .where(F.col("geolocation_zip_code_prefix").isNotNull())
         .distinct()
     )
-    rows = geolocation.join(F.broadcast(zips), "geolocation_zip_code_prefix", "left_semi").withColumn(
+    rows = geolocation.join(zips, "geolocation_zip_code_prefix", "left_semi").withColumn(
         "_arrival", utc_instant("_ingested_at")
     )
     picked = latest_by_key(

@@ -28,10 +28,11 @@ from lakeloom.plans.silver import MODELS, lookups_for, silver_quarantine_order_i
 from lakeloom.sources.runlog import RunLog, utcnow
 from lakeloom.sources.store import CheckpointedTables, TableStore
 
-# Changed-key sets up to this many keys are broadcast to the joins that use them.
-BROADCAST_KEYS_LIMIT = 2_000_000
 # Independent tables are written by concurrent Spark jobs from this many driver threads.
 PARALLEL_WRITES = 6
+FACT_INPUTS = ("silver_order_items", "silver_orders", "silver_customers")
+#: Up to which arrival instant the stored fact has taken each of its inputs.
+FACT_MARKS = "fct_order_items_inputs"
 
 
 class QualityGateFailed(RuntimeError):
@@ -100,12 +101,12 @@ def run_concurrently(tasks: list[Callable[[], object]]) -> None:
         future.result()
 
 
-def publish_derived(store: TableStore | CheckpointedTables, result: BuildResult, log: RunLog, fact: DataFrame | None = None) -> None:
+def publish_derived(store: TableStore | CheckpointedTables, result: BuildResult, log: RunLog, fact: DataFrame | None = None, calendar: gold.Calendar | None = None) -> None:
     """Quarantine, dimensions and daily sales, rebuilt from the published silver tables and fact."""
     t = dict(result.tables)
     jobs = [
         ("silver_quarantine_order_items", silver_quarantine_order_items(t["silver_order_items"]), "silver"),
-        ("dim_date", gold.dim_date(t["silver_orders"]), "gold"),
+        ("dim_date", gold.dim_date(t["silver_orders"], calendar), "gold"),
         ("dim_customer", gold.dim_customer(t["silver_customers"]), "gold"),
         ("dim_product", gold.dim_product(t["silver_products"]), "gold"),
     ]
@@ -116,10 +117,18 @@ def publish_derived(store: TableStore | CheckpointedTables, result: BuildResult,
     _publish(store, result, "fct_daily_sales", gold.fct_daily_sales(result.tables["fct_order_items"]), log, "gold")
 
 
-def _gate(spark, result: BuildResult, gate: bool, exclude_tags, as_of) -> None:
+def _gate(spark, result: BuildResult, gate: bool, exclude_tags, as_of, must_pass: bool) -> None:
     if gate:
         ordered = {n: result.tables[n] for n in schemas.PUBLISHED}
         result.gate_rows = checks.quality_gate(spark, ordered, exclude_tags, as_of).collect()
+    if must_pass:
+        result.require_passed()
+
+
+def _mark_fact_inputs(store: TableStore | CheckpointedTables, tables: Mapping[str, DataFrame]) -> None:
+    """Record what the fact has taken. Written after the fact: a stop in between makes the next build repeat harmless work."""
+    marks = [tables[n].agg(F.lit(n).alias("input"), F.max("_ingested_at").alias("arrived_until")) for n in FACT_INPUTS]
+    store.publish(FACT_MARKS, marks[0].unionByName(marks[1]).unionByName(marks[2]))
 
 
 def build_full_refresh(
@@ -132,8 +141,13 @@ def build_full_refresh(
     as_of: dt.datetime | None = None,
     run_log_path: str | None = None,
     run_type: str = "full",
+    must_pass: bool = True,
+    calendar: gold.Calendar | None = None,
 ) -> BuildResult:
-    """Recompute every published table from all raw rows; never alters the raw tables."""
+    """Recompute every published table from all raw rows; never alters the raw tables.
+
+    With ``gate``, failed checks raise ``QualityGateFailed`` once the tables are written, unless ``must_pass`` is off.
+    """
     log = RunLog(run_type=run_type)
     result = BuildResult(log=log)
     staged = stage_all(bronze)
@@ -147,10 +161,11 @@ def build_full_refresh(
     )
     t = result.tables
     fact = gold.fct_order_items(t["silver_order_items"], t["silver_orders"], t["silver_customers"])
-    publish_derived(store, result, log, fact)
-    _gate(spark, result, gate, exclude_tags, as_of or utcnow())
+    publish_derived(store, result, log, fact, calendar)
+    _mark_fact_inputs(store, result.tables)
     if run_log_path:
         log.append_to(spark, run_log_path)
+    _gate(spark, result, gate, exclude_tags, as_of or utcnow(), must_pass)
     return result
 
 
@@ -180,12 +195,6 @@ def staged_arrivals(table: str, raw: DataFrame, watermark: dt.datetime | None) -
     return new_arrivals(stage(table)(arrival_prefilter(raw, watermark)), watermark.isoformat(sep=" "))
 
 
-def _keys_for_join(df: DataFrame) -> DataFrame:
-    """Materialise a changed-key set, broadcasting it only when its counted size is small."""
-    keys = df.checkpoint(eager=True)
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS_LIMIT else keys
-
-
 def changed_orders(items_new: DataFrame, orders_new: DataFrame, customers_new: DataFrame, silver_orders: DataFrame) -> DataFrame:
     """Order ids whose fact rows may change: new lines, new order versions, or a new buyer record."""
     via_buyer = silver_orders.join(
@@ -208,10 +217,9 @@ def fct_order_items_incremental(
     silver_customers: DataFrame,
 ) -> DataFrame:
     """Delete the fact rows of changed orders and insert those orders' rows that are still valid."""
-    keys = _keys_for_join(changed)
-    keep = fact.join(keys, "order_id", "left_anti").select(*fact.columns)
-    items = silver_items.join(keys, "order_id", "left_semi")
-    orders = silver_orders.join(keys, "order_id", "left_semi")
+    keep = fact.join(changed, "order_id", "left_anti").select(*fact.columns)
+    items = silver_items.join(changed, "order_id", "left_semi")
+    orders = silver_orders.join(changed, "order_id", "left_semi")
     buyers = silver_customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
     fresh = gold.fct_order_items(items, orders, buyers)
     return keep.unionByName(fresh.select(*fact.columns))
@@ -227,6 +235,8 @@ def build_incremental(
     as_of: dt.datetime | None = None,
     run_log_path: str | None = None,
     run_type: str = "incremental",
+    must_pass: bool = True,
+    calendar: gold.Calendar | None = None,
     watermarks: Mapping[str, dt.datetime | None] | None = None,
     only: set[str] | None = None,
     derived: bool = True,
@@ -274,24 +284,31 @@ def build_incremental(
 
     t = result.tables
     fact = store.read("fct_order_items")
-    fact_inputs = {"silver_order_items", "silver_orders", "silver_customers"}
-    if fact is None:
-        new_fact = gold.fct_order_items(t["silver_order_items"], t["silver_orders"], t["silver_customers"])
-    elif only is not None and not fact_inputs.intersection(only):
+    marks = store.read(FACT_MARKS)
+    if only is not None and not set(FACT_INPUTS).intersection(only) and fact is not None:
         new_fact = None
-        result.tables["fct_order_items"] = fact
+    elif fact is None or (marks is None and watermarks is None):
+        new_fact = gold.fct_order_items(t["silver_order_items"], t["silver_orders"], t["silver_customers"])
     else:
-        changed = changed_orders(batches["order_items"], batches["orders"], batches["customers"], t["silver_orders"])
-        new_fact = fct_order_items_incremental(
+        if watermarks is None:
+            # The fact's own marks: silver may have taken rows that a stopped run never brought to the fact.
+            taken = {r["input"]: r["arrived_until"] for r in marks.collect()}
+            batches = {MODELS[n].source: staged_arrivals(MODELS[n].source, bronze[MODELS[n].source], taken[n]) for n in FACT_INPUTS}
+        changed = changed_orders(batches["order_items"], batches["orders"], batches["customers"], t["silver_orders"]).checkpoint()
+        new_fact = None if changed.isEmpty() else fct_order_items_incremental(
             fact, changed, t["silver_order_items"], t["silver_orders"], t["silver_customers"]
         )
+    if new_fact is None:
+        result.tables["fct_order_items"] = fact
     if derived:
-        publish_derived(store, result, log, new_fact)
+        publish_derived(store, result, log, new_fact, calendar)
     elif new_fact is not None:
         _publish(store, result, "fct_order_items", new_fact, log, "gold")
-    _gate(spark, result, gate and derived, exclude_tags, as_of or utcnow())
+    if new_fact is not None and watermarks is None:
+        _mark_fact_inputs(store, t)
     if run_log_path:
         log.append_to(spark, run_log_path)
+    _gate(spark, result, gate and derived, exclude_tags, as_of or utcnow(), must_pass)
     return result
 
 
@@ -300,9 +317,9 @@ def read_published(store: TableStore, names: Iterable[str] = schemas.PUBLISHED)
     return {n: store.read(n) for n in names}
 
 
-def build_tables(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def build_tables(bronze: Mapping[str, DataFrame], calendar: gold.Calendar | None = None) -> dict[str, DataFrame]:
     """All 14 published tables as lazy DataFrames, without writing anything."""
     tables = dict(silver.build_silver(bronze))
     tables["silver_quarantine_order_items"] = silver_quarantine_order_items(tables["silver_order_items"])
-    tables.update(gold.build_gold(tables))
+    tables.update(gold.build_gold(tables, calendar))
     return {n: tables[n] for n in schemas.PUBLISHED}

@@ -11,9 +11,8 @@ from lakeloom import schemas
 from lakeloom.functions.columns import calendar_columns, date_key, exact_sum
 from lakeloom.operators.dedup import latest_by_key
 
-# The fixed calendar the date dimension may cover, inclusive at both ends.
-CALENDAR_START = dt.date(2016, 1, 1)
-CALENDAR_END = dt.date(2019, 1, 1)
+#: First and last day that a date dimension may cover.
+Calendar = tuple[dt.date, dt.date]
 
 FACT_COLUMNS = schemas.columns(schemas.GOLD["fct_order_items"])
 
@@ -29,14 +28,13 @@ def date_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
     )
 
 
-def dim_date(silver_orders: DataFrame, calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> DataFrame:
-    """Every day from the first to the last order date, within the fixed calendar."""
-    bounds = silver_orders.agg(
-        F.greatest(F.min("order_date"), F.lit(calendar_start)).alias("lo"),
-        F.least(F.max("order_date"), F.lit(calendar_end)).alias("hi"),
-    )
-    days = date_spine(bounds)
-    return days.select(*calendar_columns("date_actual"))
+def dim_date(silver_orders: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+    """Every day from the first to the last order date, within ``calendar`` if one is given; empty without orders."""
+    first, last = F.min("order_date"), F.max("order_date")
+    if calendar:
+        # ``greatest`` and ``least`` skip NULLs, which would turn an empty table into the whole calendar.
+        first, last = (F.when(first.isNotNull(), c) for c in (F.greatest(first, F.lit(calendar[0])), F.least(last, F.lit(calendar[1]))))
+    return date_spine(silver_orders.agg(first.alias("lo"), last.alias("hi"))).select(*calendar_columns("date_actual"))
 
 
 def dim_customer(silver_customers: DataFrame) -> DataFrame:
@@ -150,11 +148,11 @@ def fct_daily_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_gold(silver: dict[str, DataFrame], calendar: Calendar | None = None) -> dict[str, DataFrame]:
     """The five gold tables from the silver tables."""
     fact = fct_order_items(silver["silver_order_items"], silver["silver_orders"], silver["silver_customers"])
     return {
-        "dim_date": dim_date(silver["silver_orders"]),
+        "dim_date": dim_date(silver["silver_orders"], calendar),
         "dim_customer": dim_customer(silver["silver_customers"]),
         "dim_product": dim_product(silver["silver_products"]),
         "fct_order_items": fact,

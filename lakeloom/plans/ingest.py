@@ -15,6 +15,8 @@ steer the run; the rows themselves only ever move between executors.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from lakeloom import schemas
 from lakeloom.functions.columns import utc_instant
 from lakeloom.sources import landing as land
-from lakeloom.sources.bronze import bronze_path
+from lakeloom.sources.bronze import bronze_path, load_path
+from lakeloom.sources.paths import read_if_exists
 from lakeloom.sources.runlog import RunLog, utcnow
 from lakeloom.sources.store import TableStore
 
@@ -37,23 +40,25 @@ def iso_instant(instant: dt.datetime) -> str:
     return instant.replace(tzinfo=None).isoformat(timespec="microseconds") + "+00:00"
 
 
-def stamp_lineage(df: DataFrame, ingested_at: str, source_path: str, file_name: str) -> DataFrame:
-    """Add ``_ingested_at`` (run instant text), ``_source_file`` and ``_batch_id`` (from ``batch``)."""
+def stamp_lineage(df: DataFrame, ingested_at: str) -> DataFrame:
+    """Add ``_ingested_at`` (run instant text) and ``_batch_id`` (from ``batch``); landed rows carry their ``_source_file``."""
     return (
         df.withColumn("_ingested_at", F.lit(ingested_at))
-        .withColumn("_source_file", F.concat_ws("/", F.lit(source_path), F.col(land.BATCH_COLUMN), F.lit(file_name)))
         .withColumn("_batch_id", F.col(land.BATCH_COLUMN))
         .drop(land.BATCH_COLUMN)
     )
 
 
 def append_bronze(df: DataFrame, bronze_root: str, table: str) -> int:
-    """Append rows to a raw table in one write; returns the rows appended. Empty input writes nothing."""
+    """Append rows to a raw table in one write; returns the rows appended. Empty input writes nothing.
+
+    Each load has a folder of its own, so loads and streams into the same table never meet.
+    """
     obs = Observation(f"append_{table}_{id(df)}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if df.isEmpty():
         return 0
-    counted.write.mode("append").parquet(bronze_path(bronze_root, table))
+    counted.write.parquet(load_path(bronze_root, table, f"batch-{uuid.uuid4().hex}"))
     return int(obs.get.get("rows", 0))
 
 
@@ -225,9 +230,8 @@ def appended_rows(spark: SparkSession, bronze_root: str, tables: Sequence[str],
     """
     parts = []
     for t in tables:
-        try:
-            df = spark.read.parquet(bronze_path(bronze_root, t))
-        except Exception:
+        df = read_if_exists(lambda: spark.read.parquet(bronze_path(bronze_root, t)))
+        if df is None:
             continue
         parts.append(
             df.where(F.col("_ingested_at") == ingested_at)
@@ -253,7 +257,6 @@ def ingest(
     cutoff: str | None = None,
     run_type: str | None = None,
     run_log_path: str | None = None,
-    source_path: str = "landing",
     available: Sequence[str] | None = None,
     folders: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
@@ -291,7 +294,7 @@ def ingest(
         df = land.read_landing(spark, landing, table, chosen, folders.get(table))
         if df is None:
             return
-        stamped = stamp_lineage(df, stamp, source_path, schemas.LANDING_FILE[table])
+        stamped = stamp_lineage(df, stamp)
         appended[table] = append_bronze(stamped.select(*schemas.columns(schemas.bronze_columns(table))), bronze_root, table)
 
     # Tables are independent: their appends run as concurrent jobs.
@@ -325,7 +328,7 @@ def ingest_by_control(
 ) -> DataFrame:
     """Each active daily source copies its own next folder and advances only its own cursor.
 
-    A source whose copy fails keeps its cursor; the cursors of the sources
+    A source whose copy fails keeps its cursor and is logged without row counts; the cursors of the sources
     that succeeded are moved together in one write of the control table.
     """
     control = control_store.read("ingest_control")
@@ -344,9 +347,11 @@ def ingest_by_control(
             df = land.read_landing(spark, landing, table, [day.isoformat()])
             n = 0
             if df is not None:
-                stamped = stamp_lineage(df, stamp, ctl["source_path"], ctl["file_name"])
+                stamped = stamp_lineage(df, stamp)
                 n = append_bronze(stamped.select(*schemas.columns(schemas.bronze_columns(table))), bronze_root, table)
         except Exception:
+            logging.getLogger(__name__).exception("%s: folder %s was not loaded", name, day)
+            log.add("bronze", "ingest", name, None, None, started, utcnow(), batch_date=day)
             continue
         log.add("bronze", "ingest", name, n, n, started, utcnow(), batch_date=day)
         done.append((name, day, n))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import lenient_timestamp, row_max_timestamp
+from lakeloom.operators.dedup import latest_by_key
 
 ORDER_LIFECYCLE = (
     "order_purchase_timestamp",
@@ -53,10 +54,9 @@ def attach_order_date(child: DataFrame, orders: DataFrame, timestamp_columns: tu
 
 
 def attach_customer_dates(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Buyer records inherit ``order_date`` and ``updated_at`` from the order carrying their id."""
-    parent = orders.select(
-        "customer_id", F.col("order_date").alias("_d"), F.col("updated_at").alias("_u")
-    ).dropDuplicates(["customer_id"])
+    """Buyer records inherit ``order_date`` and ``updated_at`` from the order carrying their id, the latest if there are several."""
+    latest = latest_by_key(orders, ["customer_id"], order_by=["updated_at"], tie_breakers=["order_id"])
+    parent = latest.select("customer_id", F.col("order_date").alias("_d"), F.col("updated_at").alias("_u"))
     return (
         customers.join(parent, "customer_id", "left")
         .withColumnRenamed("_d", "order_date")

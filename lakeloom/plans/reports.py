@@ -14,7 +14,7 @@ from lakeloom.functions.columns import EXACT_MONEY, exact_sum
 
 
 def _exact(c: str):
-    return F.sum(F.col(c).try_cast(EXACT_MONEY))
+    return F.sum(F.col(c).cast(EXACT_MONEY))
 
 
 def revenue_trend_monthly(daily_sales: DataFrame) -> DataFrame:

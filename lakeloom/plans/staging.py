@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lakeloom.functions.columns import utc_instant_sql
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -28,10 +30,7 @@ _KIND_SQL = {
     "count": "TRY_CAST(ROUND(TRY_CAST({c} AS DOUBLE)) AS INT)",
     "ts": "TRY_CAST(CAST({c} AS STRING) AS TIMESTAMP_NTZ)",
     "ntz": "TRY_CAST({c} AS TIMESTAMP_NTZ)",
-    "instant": (
-        "CONVERT_TIMEZONE(CURRENT_TIMEZONE(), 'UTC', "
-        "CAST(TRY_CAST(CAST({c} AS STRING) AS TIMESTAMP) AS TIMESTAMP_NTZ))"
-    ),
+    "instant": utc_instant_sql("{c}"),
 }
 _NULL_TYPE = {"text": "STRING", "count": "DOUBLE", "ts": "STRING", "ntz": "TIMESTAMP_NTZ", "instant": "STRING"}
 

@@ -14,12 +14,17 @@ def bronze_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{schemas.bronze_name(table)}.parquet"
 
 
+def load_path(root: str, table: str, load_run: str) -> str:
+    """Folder of one load run in a raw table. Every writer uses one: Spark reads either such folders or plain files."""
+    return f"{bronze_path(root, table)}/load_run={load_run}"
+
+
 def read_bronze(spark: SparkSession, root: str, table: str, merge_schema: bool = True) -> DataFrame:
     """All files of one raw table, columns aligned by name across files.
 
     The read is lazy: later filters and projections reach the Parquet scan.
     """
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(bronze_path(root, table))
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(bronze_path(root, table)).drop("load_run")
 
 
 def read_all_bronze(spark: SparkSession, root: str, tables: Iterable[str] = schemas.ALL_TABLES) -> dict[str, DataFrame]:

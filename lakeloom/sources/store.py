@@ -16,7 +16,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from lakeloom.sources.paths import read_if_exists
 
 POINTER_SCHEMA = "seq bigint, version string"
 
@@ -39,15 +40,10 @@ class TableStore:
         """(sequence, version) of the current version, or None when never published."""
         if name in self._current:
             return self._current[name]
-        try:
-            rows = (
-                self.spark.read.schema(POINTER_SCHEMA)
-                .parquet(self._pointer(name))
-                .agg(F.max("seq").alias("seq"), F.max_by("version", "seq").alias("version"))
-                .collect()
-            )
-        except AnalysisException:
+        pointer = read_if_exists(lambda: self.spark.read.schema(POINTER_SCHEMA).parquet(self._pointer(name)))
+        if pointer is None:
             return None
+        rows = pointer.agg(F.max("seq").alias("seq"), F.max_by("version", "seq").alias("version")).collect()
         if not rows or rows[0]["seq"] is None:
             return None
         self._current[name] = (int(rows[0]["seq"]), rows[0]["version"])
@@ -107,9 +103,7 @@ class CheckpointedTables:
         return self._frames.get(name)
 
     def publish(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> tuple[DataFrame, int | None]:
-        # A merge yields the untouched partitions plus the re-ranked ones; without a cap the
-        # partition count would grow with every step. Coalescing merges partitions, no shuffle.
-        limit = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        frozen = df.coalesce(limit).checkpoint(eager=True)
+        # A merge adds partitions at every step; rebalancing joins small ones and splits large ones.
+        frozen = df.hint("rebalance").checkpoint(eager=True)
         self._frames[name] = frozen
         return frozen, None

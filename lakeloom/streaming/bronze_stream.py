@@ -3,9 +3,9 @@
 Each table is one Structured Streaming query over its landing folder with
 an explicit schema. Every micro-batch is stamped with one arrival instant
 (later than the previous micro-batch's) and written by ``foreachBatch``
-into a partition named after the micro-batch id, in dynamic overwrite
-mode: a micro-batch that is run again after a failure replaces its own
-partition instead of adding a second copy. The checkpoint records which
+into a folder named after the stream's id, which its checkpoint keeps, and
+the micro-batch: one that is run again after a failure replaces its own
+folder, and nothing else, instead of adding a second copy. The checkpoint records which
 files were taken, so a restart neither repeats nor skips a folder.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import time
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeloom import schemas
 from lakeloom.plans.ingest import iso_instant, stamp_lineage
 from lakeloom.sources import landing as land
-from lakeloom.sources.bronze import bronze_path
+from lakeloom.sources.bronze import bronze_path, load_path
+from lakeloom.sources.paths import read_if_exists
 from lakeloom.sources.runlog import utcnow
 
-EPOCH_COLUMN = "stream_epoch"
-
 _clock_lock = threading.Lock()
 _last_instant: dict[str, dt.datetime] = {}
 
@@ -48,24 +48,17 @@ def landing_stream(spark: SparkSession, landing: str, table: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if table in schemas.DAILY_TABLES:
-        return reader.load(land.daily_path(landing, table))
-    return reader.load(land.reference_path(landing, table)).withColumn(land.BATCH_COLUMN, F.lit(land.REFERENCE_BATCH))
+        return land.with_source_file(reader.load(land.daily_path(landing, table)))
+    return land.with_source_file(reader.load(land.reference_path(landing, table))).withColumn(land.BATCH_COLUMN, F.lit(land.REFERENCE_BATCH))
 
 
-def _writer(bronze_root: str, table: str, source_path: str):
-    target = bronze_path(bronze_root, table)
+def _writer(bronze_root: str, table: str, stream_id: Future[str]):
     columns = schemas.columns(schemas.bronze_columns(table))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         stamp = iso_instant(_next_instant(f"{bronze_root}/{table}"))
-        rows = stamp_lineage(batch, stamp, source_path, schemas.LANDING_FILE[table]).select(*columns)
-        (
-            rows.withColumn(EPOCH_COLUMN, F.lit(epoch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH_COLUMN)
-            .parquet(target)
-        )
+        target = load_path(bronze_root, table, f"stream-{stream_id.result()}-{epoch_id}")
+        stamp_lineage(batch, stamp).select(*columns).write.mode("overwrite").parquet(target)
 
     return write
 
@@ -78,15 +71,17 @@ def start_bronze_stream(
     table: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    source_path: str = "landing",
 ) -> StreamingQuery:
     """Start the stream of one table into its raw table; the checkpoint lives at ``checkpoint``."""
     stream = landing_stream(spark, landing, table, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_writer(bronze_root, table, source_path)).option(
+    stream_id: Future[str] = Future()
+    writer = stream.writeStream.foreachBatch(_writer(bronze_root, table, stream_id)).option(
         "checkpointLocation", f"{checkpoint.rstrip('/')}/{table}"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.queryName(f"bronze_{table}_{abs(hash(checkpoint)) % 10**8}").start()
+    query = writer.queryName(f"bronze_{table}_{abs(hash(checkpoint)) % 10**8}").start()
+    stream_id.set_result(query.id)
+    return query
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
@@ -110,9 +105,8 @@ def stream_counts(spark: SparkSession, bronze_root: str, tables=schemas.ALL_TABL
     """Rows in the streamed raw tables per (table_name, batch_id)."""
     parts = []
     for t in tables:
-        try:
-            df = spark.read.parquet(bronze_path(bronze_root, t))
-        except Exception:
+        df = read_if_exists(lambda: spark.read.parquet(bronze_path(bronze_root, t)))
+        if df is None:
             continue
         parts.append(
             df.groupBy(F.col("_batch_id").alias("batch_id"))

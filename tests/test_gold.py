@@ -27,7 +27,7 @@ def test_dim_date_spans_gaps_within_calendar(spark):
             ],
         )
     )
-    days = [r["date_actual"] for r in gold.dim_date(orders).orderBy("date_actual").collect()]
+    days = [r["date_actual"] for r in gold.dim_date(orders, (dt.date(2016, 1, 1), dt.date(2019, 1, 1))).orderBy("date_actual").collect()]
     assert days[0] == dt.date(2016, 1, 1) and days[-1] == dt.date(2016, 1, 5) and len(days) == 5
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from helpers import T1, T2, T3, empty_raw, raw_customers, raw_items, raw_orders
 
 from lakeloom import schemas
@@ -83,3 +84,29 @@ def test_store_replaces_only_after_write(spark):
     fresh = TableStore(spark, store.root)
     assert sorted(r["x"] for r in fresh.read("t").collect()) == [2, 3]
     assert fresh.current("t")[0] == 2
+
+
+def _shipped_then_canceled(spark):
+    order = ("o1", "c1", "shipped", "2018-01-01 10:00:00", None, "2018-01-02 00:00:00", T1, "2018-01-01")
+    canceled = ("o1", "c1", "canceled", "2018-01-01 10:00:00", None, "2018-01-09 00:00:00", T2, "2018-07-01")
+    items = raw_items(spark, [("o1", 1, "p1", "s1", 10.0, 1.0, "2018-01-05 00:00:00", T1, "2018-01-01")])
+    buyers = empty_raw(spark, "customers")
+    return _bronze(spark, raw_orders(spark, [order]), items, buyers), _bronze(spark, raw_orders(spark, [order, canceled]), items, buyers)
+
+
+def test_fact_catches_up_after_a_stop_between_silver_and_fact(spark):
+    early, full = _shipped_then_canceled(spark)
+    store = TableStore(spark, scratch_dir(spark, "test-stop"))
+    build.build_full_refresh(spark, early, store, gate=False)
+    store.publish("silver_orders", build.build_tables(full)["silver_orders"])  # all that a stopped run got done
+    resumed = build.build_incremental(spark, full, TableStore(spark, store.root), gate=False)
+    assert [r["order_status"] for r in resumed.tables["fct_order_items"].collect()] == ["canceled"]
+    assert resumed.tables["fct_daily_sales"].collect()[0]["canceled_item_count"] == 1
+
+
+def test_failed_checks_stop_a_build_after_its_tables_are_written(spark):
+    _, full = _shipped_then_canceled(spark)
+    store = TableStore(spark, scratch_dir(spark, "test-gate"))
+    with pytest.raises(build.QualityGateFailed):
+        build.build_full_refresh(spark, full, store, as_of=dt.datetime(2030, 1, 1))  # no recent arrivals
+    assert TableStore(spark, store.root).read("fct_daily_sales").count() == 1

@@ -64,7 +64,7 @@ def test_backfill_then_once_on_disk(spark):
     assert [r["batch_id"] for r in out2.collect()] == ["2018-07-02"]
     raw = read_bronze(spark, bronze_root, "orders")
     assert raw.count() == 3
-    assert raw.where(F.col("_source_file") == "landing/2018-07-02/orders.parquet").count() == 1
+    assert raw.where(F.col("_source_file").contains("landing/orders/batch=2018-07-02/part-")).count() == 1
     # A crash before the cursor moves only reloads: simulate by re-running from the old state.
     stale = TableStore(spark, f"{root}/state-copy")
     ing.write_state(spark, stale, ing.IngestState("2018-06-30", True, "2018-06-30", run1))
