@@ -99,3 +99,13 @@ def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
 def gold_totals(spark: SparkSession, root: str) -> DataFrame:
     t = build_tables(read_all_bronze(spark, root))
     return reports.gold_totals(t["fct_order_items"], t["dim_customer"], t["fct_daily_sales"])
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_reconciliation(fct_order_items(spark, root), silver_order_payments(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seller_scorecard(
+        silver_sellers(spark, root), fct_order_items(spark, root), silver_orders(spark, root), silver_order_reviews(spark, root)
+    )

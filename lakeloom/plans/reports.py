@@ -129,3 +129,35 @@ def gold_totals(fact: DataFrame, dim_customer: DataFrame, daily_sales: DataFrame
         F.max("sales_days").cast("bigint").alias("sales_days"),
         F.max("revenue").alias("revenue"),
     )
+
+
+def payment_reconciliation(fact: DataFrame, silver_payments: DataFrame) -> DataFrame:
+    """Per order what its fact rows say is owed and what was paid; balanced within half a cent.
+
+    Both sides are summed to one row per order before they meet, so lines and payments never multiply each other.
+    """
+    owed = fact.groupBy("order_id").agg(exact_sum("gross_amount").alias("owed"))
+    paid = silver_payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
+    balanced = F.coalesce(F.abs(F.col("owed") - F.col("paid")) < 0.005, F.lit(False))
+    return owed.join(paid, "order_id", "full").select("order_id", "owed", "paid", balanced.alias("balanced"))
+
+
+def seller_scorecard(sellers: DataFrame, fact: DataFrame, silver_orders: DataFrame, silver_reviews: DataFrame) -> DataFrame:
+    """Each seller's orders, revenue, share of late deliveries and mean review score.
+
+    An order and its reviews count once for every seller on it, however many of its lines are theirs.
+    """
+    per_order = fact.groupBy("seller_id", "order_id").agg(_exact("price").alias("price"))
+    arrival, promised = F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date")
+    late = silver_orders.select("order_id", (arrival > promised).cast("int").alias("late"))
+    scores = silver_reviews.groupBy("order_id").agg(F.sum("review_score").alias("score"), F.count("review_score").alias("reviews"))
+    per_seller = per_order.join(late, "order_id", "left").join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("price").cast("double").alias("revenue"),
+        F.avg("late").alias("late_share"),
+        F.try_divide(F.sum("score"), F.sum("reviews")).alias("mean_review_score"),
+    )
+    return sellers.select("seller_id", "seller_state").join(per_seller, "seller_id", "left").select(
+        "seller_id", "seller_state", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "late_share", "mean_review_score",
+    )
