@@ -42,10 +42,10 @@ class TokenTree:
         self.sums = sums
 
     @classmethod
-    def of(cls, text: str, tokenizer: PieceEncoder) -> TokenTree:
-        split = pieces(text)
+    def of(cls, split: list[str], tokenizer: PieceEncoder) -> TokenTree:
+        """The tree of a text that is cut into ``pieces``."""
         chars = np.fromiter(map(len, split), np.int64, len(split))
-        tokens = np.fromiter((len(x) // 4 for x in tokenizer.encode_pieces(split)), np.int64, len(split))
+        tokens = np.fromiter(map(len, tokenizer.encode_pieces(split)), np.int64, len(split)) // 4
         leaf = (np.cumsum(chars) - chars) // LEAF_CHARS
         first = np.flatnonzero(np.diff(leaf, prepend=-1))
         leaves = np.stack([np.add.reduceat(chars, first), np.add.reduceat(tokens, first)])
@@ -118,9 +118,9 @@ def token_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(definition)
         for batch in slices(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            tokenizer.learn(texts)
-            sums = [TokenTree.of(t, tokenizer).sums for t in texts]
+            split = [pieces(t or "") for t in batch.column("text").to_pylist()]
+            tokenizer.learn(split)
+            sums = [TokenTree.of(own, tokenizer).sums for own in split]
             trees = (pa.array([s[i] for s in sums], pa.list_(pa.int64())) for i in (0, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *trees], ["doc_id", "text_hash", "chars", "tokens"])
 

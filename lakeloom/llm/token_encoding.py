@@ -33,11 +33,9 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
 
-    def learn(self, texts: Iterable[str]) -> None:
-        """Encode what is new in ``texts`` in one go."""
-        self._learn(set().union(*map(pieces, texts)))
-
-    def _learn(self, wanted: set[str]) -> None:
+    def learn(self, split: Iterable[list[str]]) -> None:
+        """Encode what is new in the pieces of some texts in one go."""
+        wanted = set().union(*split)
         new = wanted.difference(self.known)
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known, new = {}, wanted
@@ -50,13 +48,13 @@ class PieceEncoder:
         try:
             return [self.known[p] for p in split]
         except KeyError:
-            self._learn(set(split))
+            self.learn([split])
             return [self.known[p] for p in split]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text."""
         split = [pieces(t) for t in texts]
-        self._learn(set().union(*split))
+        self.learn(split)
         for own in split:
             yield b"".join(map(self.known.__getitem__, own))
 

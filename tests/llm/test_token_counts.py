@@ -49,7 +49,7 @@ def test_masked_counts_match_whole_encodings(make_docs, documents, tokenizer_fil
 def test_random_edits_reencode_little(tokenizer_file, plain):
     rng, tokenizer = random.Random(2), token_encoding.encoder(open(tokenizer_file, encoding="utf-8").read())
     text = " ".join(rng.choice(["house", "it's", "a\n", " ", "12", "é", "tree."]) for _ in range(20_000))
-    tree = edit_counts.TokenTree.of(text, tokenizer)
+    tree = edit_counts.TokenTree.of(token_encoding.pieces(text), tokenizer)
     assert tree.tokens == len(plain(text))
     for _ in range(40):
         start = rng.randrange(len(text))
