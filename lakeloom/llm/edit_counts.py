@@ -1,6 +1,6 @@
 """Token counts that follow edits without encoding a document anew.
 
-A document is cut into leaves of some hundred characters, at spaces that no token crosses. A segment tree over the leaves
+A document is cut into leaves of some hundred characters, where no token crosses. A segment tree over the leaves
 holds the characters and tokens below each node. An edit re-encodes the leaves that it touches, with the characters
 beside it that decide where tokens may end, and updates the sums above them.
 
@@ -81,9 +81,9 @@ class TokenTree:
         """Apply edits of ``text`` that don't overlap; returns the new text and how many characters were encoded."""
         regions: list[list] = []
         for edit in sorted(edits, key=lambda e: (e.start, e.end)):
-            # A leaf border stays one only if the two characters after it and the one before it stay.
+            # A leaf border stays one only if the two characters on either side of it stay.
             first, start = self.leaf(max(edit.start - 2, 0))
-            last, last_start = self.leaf(min(edit.end + 1, max(len(text) - 1, 0)))
+            last, last_start = self.leaf(min(edit.end + 2, max(len(text) - 1, 0)))
             end = last_start + int(self.sums[0, last])
             if regions and first <= regions[-1][1]:
                 regions[-1][1], regions[-1][3] = max(last, regions[-1][1]), max(end, regions[-1][3])

@@ -1,7 +1,8 @@
 """Fast encoding of whole texts with a byte-level BPE tokenizer.
 
-Such a tokenizer never joins a word with the space before the next word's first character, so the pieces between
-single spaces encode alone as they do in the text. Each distinct piece is encoded once and then looked up.
+Such a tokenizer never joins a word with the space before the next word, with the punctuation after it, or with the line break
+before it. The pieces between these borders encode alone as they do in the text. Each distinct piece is encoded once
+and then looked up. A piece that is one word goes to the merge rules directly.
 """
 
 from __future__ import annotations
@@ -12,15 +13,20 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-#: A space between two characters that are not white space.
-PIECE_BREAK = re.compile(r" (?<=\S )(?=\S)")
+#: Letters that make up most words. Words with others are encoded by the whole tokenizer.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+WORD = re.compile(f" ?[{LETTERS}]+")
+#: A word up to punctuation, a line break or the next word; punctuation; a line break with the punctuation before it; or
+#: anything else up to a single space between words. Joined, the matches are the text.
+PIECE = re.compile(
+    rf" ?[{LETTERS}]++(?=[.,;:!?\n]| \S|\Z)|[.,;:!?]++(?= \S|\Z)|[.,;:!?]*+\n(?=\S)|.(?:[^ ]++| (?!\S)|(?<=\s) )*+", re.DOTALL
+)
 CACHED_PIECES = 400_000
 
 
 def pieces(text: str) -> list[str]:
-    """The text cut before each single space between words. Joined, the pieces are the text."""
-    first, *rest = PIECE_BREAK.split(text)
-    return [first, *(" " + x for x in rest)]
+    """The text cut where no token crosses."""
+    return PIECE.findall(text)
 
 
 class PieceEncoder:
@@ -31,6 +37,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
+        letters = (chr(c) for c in range(ord("ɏ") + 1))
+        #: How the merge rules spell a space and each letter.
+        self.spelling = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters if c == " " or WORD.fullmatch(c)})
         self.known: dict[str, bytes] = {}
 
     def learn(self, split: Iterable[list[str]]) -> None:
@@ -39,8 +49,13 @@ class PieceEncoder:
         new = wanted.difference(self.known)
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known, new = {}, wanted
-        new = list(new)
-        for piece, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        others = []
+        for piece in new:
+            if WORD.fullmatch(piece):
+                self.known[piece] = array("I", [t.id for t in self.merges.tokenize(piece.translate(self.spelling))]).tobytes()
+            else:
+                others.append(piece)
+        for piece, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[piece] = array("I", code.ids).tobytes()
 
     def encode_pieces(self, split: list[str]) -> list[bytes]:
