@@ -371,3 +371,18 @@ def verify_contracts(
         "dataset", F.lit("schema").alias("check"), F.coalesce(F.col("n") == 0, F.lit(True)).alias("passed")
     )
     return bands.unionByName(fresh).unionByName(schema_rows)
+
+
+class ContractsFailed(RuntimeError):
+    """Raised by ``require_contracts`` when a published table breaks its contract."""
+
+
+def require_contracts(results: DataFrame) -> None:
+    """Raise unless every contract in ``results``, the rows of ``verify_contracts``, holds and there is at least one.
+
+    A missing store fails too: its tables are missing, so their contracts don't hold.
+    """
+    rows = results.collect()
+    failed = sorted(f"{r['dataset']}.{r['check']}" for r in rows if not r["passed"])
+    if failed or not rows:
+        raise ContractsFailed(f"contracts failed: {', '.join(failed)}" if rows else "no contracts to verify")

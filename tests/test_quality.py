@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeloom import schemas
@@ -70,3 +71,14 @@ def test_fused_checks_one_pass(spark):
           q.Check("t", "not_null", "b", measure=lambda: q.count_where(F.col("b").isNull()))]
     rows = {r["column_name"]: r["failures"] for r in q.run_checks(spark, {"t": df}, cs).collect()}
     assert rows == {"a": 0, "b": 1}
+
+
+def test_contracts_fail_as_a_whole(spark):
+    good = spark.createDataFrame([("dim_date", "schema", True)], "dataset string, check string, passed boolean")
+    checks.require_contracts(good)
+    with pytest.raises(checks.ContractsFailed, match="no contracts"):
+        checks.require_contracts(good.where("false"))
+    with pytest.raises(checks.ContractsFailed, match="dim_date.row_count"):
+        checks.require_contracts(good.unionByName(good.selectExpr("dataset", "'row_count' as check", "false as passed")))
+    with pytest.raises(checks.ContractsFailed, match="silver_orders.freshness"):  # nothing was ever published
+        checks.require_contracts(checks.verify_contracts(spark, {}))
