@@ -44,11 +44,22 @@ GIVEN_NAMES = {
 #: Syllables of invented family names, by script.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ka ke la le ma mo", "cyrillic": "ба бе бо да де до ва ве га го ка ке ла ле ма мо"}
 
+#: Ways to write phone numbers. Those that say most about where a number ends come first.
+PHONES = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    # Groups of two digits. Without a plus sign they need a form that dates don't have.
+    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,3}\)?(?:[ .-][0-9]{3})?(?:[ .-][0-9]{2}){2,4}",
+    r"(?<![0-9][.-])[0-9]{2}(?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})",
+    r"(?<![0-9][.-])(?:[0-9]{3}|\(?[0-9]{2,3}\)?[ .-][0-9]{3})(?:[ .-][0-9]{2}){2,3}",
+    r"\+[0-9](?:[ .()-]{0,2}[0-9]){6,14}",
+    r"[0-9]{10,12}(?!\.[0-9])",
+)
+
 KINDS = (
     Kind("mail", r"(?<![\p{L}\w.%+-])[\p{L}0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     Kind("address", r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])"),
     Kind("card", r"(?<![\w.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"),
-    Kind("phone", r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z])"),
+    Kind("phone", rf"(?<![\w.])(?=[+(0-9])(?:{'|'.join(PHONES)})(?![0-9A-Za-z])"),
     Kind("person", rf"(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"),
 )
 ANY = "|".join(f"(?:{k.pattern})" for k in KINDS)

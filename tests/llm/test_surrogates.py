@@ -36,6 +36,17 @@ def test_surrogates_keep_kind_format_and_reference(make_docs):
     assert [found[i]["n_replaced"] for i in range(7)] == [5, 4, 2, 0, 0, 0, 0]
 
 
+def test_phone_formats(make_docs):
+    numbers = ["+14155550123", "4155550123", "+33 1 23 45 67 89", "01 23 45 67 89", "+1 (017) 555-7713", "+7 495 123-45-67", "+91 98765 43210", "+44 (0)20 7946 0958"]
+    dates = "on 2024-01-12 10:30, 12.01.2024 or 12-01-24 10:30, for 1234567 or 1234567890.25"
+    found = replaced(make_docs([f"Call {n}, please" for n in numbers] + [dates]))
+    for i, number in enumerate(numbers):
+        text = found[i]["text"]
+        assert number not in text and found[i]["n_replaced"] == 1
+        assert re.sub("[0-9]", "0", text) == re.sub("[0-9]", "0", f"Call {number}, please")
+    assert found[len(numbers)]["text"] == dates
+
+
 def test_the_key_decides(make_docs):
     docs = make_docs(TEXTS[:1])
     assert replaced(docs)[0]["text"] == replaced(docs)[0]["text"] != replaced(docs, "other")[0]["text"]
