@@ -1,10 +1,12 @@
 """Surrogates for personal data: every person, address and number gets one stand-in of its own kind.
 
-Mentions are found by pattern and brought to a common form: digits alone for numbers, lower case for mail addresses, the
-family name for people. A keyed hash of that form picks the stand-in, so the same entity reads the same
+Mentions are found by pattern and brought to a common form: digits alone for numbers, lower case for mail addresses, single
+words for names. People are found by their form of address; from then on the text's further mentions of their
+names are replaced as well, with the same stand-ins. A keyed hash of that form picks the stand-in, so the same entity reads the same
 everywhere, and nobody without the key can undo it. Mail addresses keep their pattern of letters and digits, numbers their
 length and punctuation, cards a valid check digit, and names their form of address, so gender and script still agree.
 
+A family name has one stand-in; each given name has one of its own among people of that family name and gender.
 Stand-ins are checked against each other and against all real entities. Whatever collides is
 drawn again until every entity has its own.
 
@@ -34,16 +36,31 @@ TITLES = {
     ("f", "latin"): "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita",
     ("m", "cyrillic"): "господин",
     ("f", "cyrillic"): "госпожа",
+    ("n", "latin"): "Dr|Prof|Professor|Doctor|Doktor|Docteur",
+    ("n", "cyrillic"): "доктор|профессор",
 }
 GIVEN_NAMES = {
     ("m", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Martin Noel Oscar Paul Robin Simon Theo Victor",
     ("f", "latin"): "Alice Bella Clara Diana Emma Flora Hanna Irene Julia Lena Maria Nora Olivia Paula Rosa Sara Tina Vera",
     ("m", "cyrillic"): "Андрей Борис Виктор Глеб Денис Егор Иван Кирилл Максим Олег Павел Роман",
     ("f", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Ирина Ксения Мария Нина Ольга София",
+    ("n", "latin"): "Alex Andrea Ariel Charlie Chris Jamie Kim Luca Noa Pat Sam Sascha Taylor Toni",
+    ("n", "cyrillic"): "Валя Женя Саша Слава Шура",
 }
 #: Syllables of invented family names, by script.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ka ke la le ma mo", "cyrillic": "ба бе бо да де до ва ве га го ка ке ла ле ма мо"}
 
+#: Words that stay as they are within a name.
+PARTICLES = "van|von|vom|der|den|de|del|della|di|da|dos|das|du|la|le|y|zu|zur|zum|ter|ten|bin|ibn|al|el"
+#: A name's word, with parts after hyphens and apostrophes but without a possessive or shortened verb. All
+#: repetition in names is bounded, as Java's patterns recurse on it.
+TAIL = r"(?:['’-](?=\p{L}{2})(?!(?:ll|re|ve)(?!\p{L}))[\p{L}\p{M}]++)"
+WORD = rf"(?:[dl]['’])?\p{{Lu}}(?:[\p{{L}}\p{{M}}]++{TAIL}{{0,5}}+|{TAIL}{{1,5}}+)"
+INITIALS = r"(?:\p{Lu}\.-?){1,5}|\p{Lu}"
+TITLED = rf"(?:(?:{'|'.join(TITLES.values())})\.? ){{1,4}}+"
+#: Endings that a further mention of a name may have; they stay.
+ENDINGS = "s|es|а|у|е|ы|ом|ым|ой"
+
 #: Ways to write phone numbers. Those that say most about where a number ends come first.
 PHONES = (
     r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
@@ -60,7 +77,7 @@ KINDS = (
     Kind("address", r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])"),
     Kind("card", r"(?<![\w.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"),
     Kind("phone", rf"(?<![\w.])(?=[+(0-9])(?:{'|'.join(PHONES)})(?![0-9A-Za-z])"),
-    Kind("person", rf"(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"),
+    Kind("person", rf"(?<!\p{{L}}){TITLED}(?:(?:{WORD}|{INITIALS}|{PARTICLES}) ){{0,8}}{WORD}"),
 )
 ANY = "|".join(f"(?:{k.pattern})" for k in KINDS)
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -77,7 +94,7 @@ def _canonical(kind: Column, mention: Column) -> Column:
     """What mentions of one entity have in common."""
     return (
         F.when(kind == "mail", F.lower(mention)).when(kind == "address", mention)
-        .when(kind == "person", F.regexp_extract(mention, r"(\p{L}+)$", 1)).otherwise(F.regexp_replace(mention, "[^0-9]", ""))
+        .otherwise(F.regexp_replace(mention, "[^0-9]", ""))
     )
 
 
@@ -105,6 +122,11 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(F.sequence(F.lit(1), F.char_length(digits)), F.lit(0), add), F.lit(10)).cast("string")
 
 
+def _given_kind(group: tuple[str, str]) -> str:
+    """What the kinds of given names of a gender and script begin with; the family name follows."""
+    return f"given {' '.join(group)} "
+
+
 def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
     """The stand-in that entity ``value`` draws in round ``turn``."""
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(turn)), kind, value), 256)
@@ -115,15 +137,23 @@ def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
     address = F.concat_ws(".", (240 + octets[0] % 15).cast("string"), *(o.cast("string") for o in octets[1:]))
     card = F.substring(number, F.lit(1), F.char_length(number) - 1)
 
+    # Names get longer in later rounds, so they never run out.
     def name(script: str) -> Column:
         syllables = F.split(F.lit(SYLLABLES[script]), " ")
         parts = (F.element_at(syllables, 1 + F.conv(F.substring(digest, 1 + i, 1), 16, 10).cast("int")) for i in range(5))
         return F.initcap(F.concat(*parts))
 
+    def given_name(names: str) -> Column:
+        choice = F.split(F.lit(names), " ")
+        places = (F.conv(F.substring(digest, 1 + 3 * i, 3), 16, 10).cast("int") for i in range(1 + turn // 2))
+        return F.initcap(F.concat(*(F.element_at(choice, 1 + place % len(names.split())) for place in places)))
+
     person = F.when(value.rlike("\\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
+    for group, names in GIVEN_NAMES.items():
+        person = F.when(kind.startswith(_given_kind(group)), given_name(names)).otherwise(person)
     return (
         F.when(kind == "mail", F.concat(_like(local, digest), F.lit("@"), domain)).when(kind == "address", address)
-        .when(kind == "card", F.concat(card, _check_digit(card))).when(kind == "person", person).otherwise(number)
+        .when(kind == "card", F.concat(card, _check_digit(card))).when((kind == "person") | kind.startswith("given "), person).otherwise(number)
     )
 
 
@@ -151,13 +181,59 @@ def _rendered(mention: Column, kind: Column, surrogate: Column) -> Column:
         return F.when(char.rlike("[0-9]"), F.substring(surrogate, before + 1, F.lit(1))).otherwise(char)
 
     number = F.array_join(F.transform(F.split(mention, ""), digit), "")
-    title, given = F.regexp_extract(mention, r"^(\p{L}+\.? )", 1), F.regexp_extract(mention, r"^\p{L}+\.? (\p{L}+) ", 1)
-    chosen = F.lit("")
-    for group, names in GIVEN_NAMES.items():
-        name = F.element_at(F.split(F.lit(names), " "), 1 + F.pmod(F.xxhash64(given, surrogate), F.lit(len(names.split()))).cast("int"))
-        chosen = F.when(title.rlike(f"^(?:{TITLES[group]})\\.? $"), F.concat(name, F.lit(" "))).otherwise(chosen)
-    person = F.concat(title, F.when(given != "", chosen).otherwise(""), surrogate)
-    return F.when(kind.isin("mail", "address"), surrogate).when(kind == "person", person).otherwise(number)
+    return F.when(kind.isin("mail", "address"), surrogate).otherwise(number)
+
+
+def _name_words(people: DataFrame) -> DataFrame:
+    """The words of the names in ``people``, in order (``at``), each with its ``kind`` and ``value``, and ``gap``, what follows it.
+
+    Particles have no kind. ``own`` marks the words of the family name, the last one between blanks.
+    """
+    def cut(text: Column, own: bool) -> Column:
+        words = F.filter(F.split(text, "(?<=[ -])"), lambda w: w != "")
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(own).alias("own")))
+
+    title = F.regexp_extract("mention", f"^{TITLED}", 0)
+    group = F.when(title.rlike(r"\p{IsCyrillic}"), "n cyrillic").otherwise("n latin")
+    for (gender, script), titles in TITLES.items():
+        if gender != "n":
+            group = F.when(title.rlike(rf"(?:^| )(?:{titles})\.? "), f"{gender} {script}").otherwise(group)
+    people = people.select("text_hash", "mention", title.alias("title"), group.alias("group"), F.regexp_extract("mention", "([^ ]+)$", 1).alias("family"))
+    given = F.substring("mention", F.char_length("title") + 1, F.char_length("mention") - F.char_length("title") - F.char_length("family"))
+    words = people.select("*", F.posexplode(F.concat(cut(given, False), cut(F.col("family"), True))).alias("at", "part"))
+    words = words.select("*", F.col("part.own").alias("own"), F.regexp_extract("part.word", "[ -]?$", 0).alias("gap"),
+                         F.regexp_replace("part.word", "[ -]$", "").alias("value")).drop("part")
+    # Who is called a doctor here may be addressed as a man or woman elsewhere.
+    known = words.where("not own and group not like 'n %'").groupBy("family", "value").agg(F.min("group").alias("known"))
+    words = words.join(known, ["family", "value"], "left")
+    group = F.when(F.col("group").startswith("n "), F.coalesce("known", "group")).otherwise(F.col("group"))
+    kind = F.when(~F.col("value").rlike(f"^(?:{PARTICLES})$"), F.when(F.col("own"), "person").otherwise(F.concat_ws(" ", F.lit("given"), group, "family")))
+    return words.withColumn("kind", kind).drop("group", "known", "family")
+
+
+def _written_names(words: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """How each text writes its names: ``mention``, ``written`` and whether the mention is ``further``, without a form of address."""
+    words = words.join(surrogates, ["kind", "value"], "left").withColumn("surrogate", F.coalesce("surrogate", "value"))
+    parts = F.sort_array(F.collect_list(F.struct("at", "value", "surrogate", "gap", "own", F.col("kind").isNotNull().alias("named"))))
+    names = words.groupBy("text_hash", "mention", "title").agg(parts.alias("parts"))
+
+    def joined(parts: Column, field: str) -> Column:
+        return F.regexp_replace(F.array_join(F.transform(parts, lambda p: F.concat(p[field], p["gap"])), ""), " $", "")
+
+    def entry(rank: Column | int, mention: Column, written: Column) -> Column:
+        return F.struct(mention.alias("mention"), F.lit(rank).alias("rank"), written.alias("written"))
+
+    whole, family = F.col("parts"), F.filter("parts", lambda p: p["own"])
+    short = F.filter("parts", lambda p: p["own"] | (p["at"] == 0))
+    # Initials and single letters say too little on their own.
+    single = F.filter("parts", lambda p: p["named"] & p["value"].rlike(r"^[^.]{2,}$"))
+    further = F.concat(F.array(*(entry(0, joined(p, "value"), joined(p, "surrogate")) for p in (whole, family, short))),
+                       F.transform(single, lambda p: entry(F.when(p["own"], 1).otherwise(2), p["value"], p["surrogate"])))
+    further = F.concat(further, F.transform(further, lambda e: entry(3, F.upper(e["mention"]), F.upper(e["written"]))))
+    titled = entry(-1, F.col("mention"), F.concat("title", joined(whole, "surrogate")))
+    # A name that several people in a text share is written in one way.
+    found = names.select("text_hash", F.inline(F.concat(F.array(titled), further))).groupBy("text_hash", "mention").agg(F.min(F.struct("rank", "written")).alias("first"))
+    return found.select("text_hash", "mention", "first.written", (F.col("first.rank") >= 0).alias("further"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -169,17 +245,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     held = docs.where(F.col("text").rlike(ANY)).select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(mentions)).alias("mention"))
     held = held.distinct().withColumn("kind", _kind(F.col("mention")))
     held = stored(held.withColumn("value", _canonical(F.col("kind"), F.col("mention"))), "mentions")
-    surrogates = assign_surrogates(held, key)
-    written = held.join(surrogates, ["kind", "value"])
-    written = written.withColumn("written", _rendered(F.col("mention"), F.col("kind"), F.col("surrogate")))
+    numbers, words = held.where("kind != 'person'"), stored(_name_words(held.where("kind = 'person'")), "name-words")
+    surrogates = assign_surrogates(numbers.select("kind", "value").unionByName(words.select("kind", "value").dropna()), key)
+    written = numbers.join(surrogates, ["kind", "value"]).select(
+        "text_hash", "mention", _rendered(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written"), F.lit(False).alias("further"))
+    written = written.unionByName(_written_names(words, surrogates))
+    # Longer names come first, so that a name is not taken for its first word.
+    further = F.sort_array(F.collect_list(F.when(F.col("further"), F.struct(F.char_length("mention").alias("size"), "mention"))), asc=False)
+    again = F.array_join(F.transform(further, lambda f: F.concat(F.lit("\\Q"), f["mention"], F.lit("\\E"))), "|")
+    pattern = F.when(again == "", ANY).otherwise(F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}])(?:"), again, F.lit(rf")(?=(?:{ENDINGS})?(?![\p{{L}}\p{{M}}]))")))
     # Keyed by the mention itself, so texts whose hashes collide do no harm to each other.
-    names = stored(written.groupBy("text_hash").agg(F.map_from_entries(F.collect_set(F.struct("mention", "written"))).alias("__names")), "surrogate-names")
+    names = written.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("__names"), pattern.alias("__pattern"))
+    names = stored(names, "surrogate-names")
 
-    gaps, found = F.split(F.col("text"), ANY, -1), F.col("__mentions")
+    gaps, found = F.split(F.col("text"), F.col("__pattern"), -1), F.col("__mentions")
     parts = F.zip_with(gaps, F.transform(found, lambda m: F.col("__names")[m]), lambda gap, name: F.concat(gap, F.coalesce(name, F.lit(""))))
     has = F.col("text").rlike(ANY)
-    touched = docs.where(has).withColumns({"__hash": F.xxhash64("text"), "__mentions": mentions})
-    touched = touched.join(names.withColumnRenamed("text_hash", "__hash"), "__hash")
+    touched = docs.where(has).withColumn("__hash", F.xxhash64("text")).join(names.withColumnRenamed("text_hash", "__hash"), "__hash")
+    touched = touched.withColumn("__mentions", F.regexp_extract_all("text", "__pattern", F.lit(0)))
     touched = touched.withColumns({"text": F.array_join(parts, ""), "n_replaced": F.size("__mentions").cast("long")})
     columns = [*(c for c in docs.columns if c != "n_replaced"), "n_replaced"]
     plain = docs.where(~F.coalesce(has, F.lit(False))).withColumn("n_replaced", F.lit(0).cast("long"))

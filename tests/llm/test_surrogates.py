@@ -47,6 +47,21 @@ def test_phone_formats(make_docs):
     assert found[len(numbers)]["text"] == dates
 
 
+def test_whole_names_and_their_further_mentions(make_docs):
+    texts = [
+        "Mr. John Smith called. Smith agreed, John's wife too. SMITH! Smithfield stayed. The Smiths left.",
+        "Mr John Adam Smith, Mrs Smith-Jones and Dr. John Smith. Jones met John Smith.",
+        "Herr Prof. Dr. Karl von Braun-Lutz; Mr. J. R. O'Brien's house. O'Brien and Karl.",
+    ]
+    found = {i: r["text"] for i, r in replaced(make_docs(texts)).items()}
+    smith, john = re.search(r"^Mr\. (\w+) (\w+) called", found[0]).groups()[::-1]
+    assert found[0] == texts[0].replace("Smithfield", "#").replace("Smith", smith).replace("John", john).replace("SMITH", smith.upper()).replace("#", "Smithfield")
+    adam, jones = re.search(rf"^Mr {john} (\w+) {smith}, Mrs {smith}-(\w+) ", found[1]).groups()
+    assert found[1] == texts[1].replace("Smith", smith).replace("John", john).replace("Adam", adam).replace("Jones", jones)
+    assert re.fullmatch(r"Herr Prof\. Dr\. (\w+) von \w+-\w+; Mr\. \w+ \w+ (\w+)'s house\. \2 and \1\.", found[2])
+    assert not re.search("Karl|Braun|Lutz|Brien", found[2])
+
+
 def test_the_key_decides(make_docs):
     docs = make_docs(TEXTS[:1])
     assert replaced(docs)[0]["text"] == replaced(docs)[0]["text"] != replaced(docs, "other")[0]["text"]
