@@ -140,7 +140,7 @@ def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
     # Names get longer in later rounds, so they never run out.
     def name(script: str) -> Column:
         syllables = F.split(F.lit(SYLLABLES[script]), " ")
-        parts = (F.element_at(syllables, 1 + F.conv(F.substring(digest, 1 + i, 1), 16, 10).cast("int")) for i in range(5))
+        parts = (F.element_at(syllables, 1 + F.conv(F.substring(digest, 1 + i, 1), 16, 10).cast("int")) for i in range(5 + turn // 2))
         return F.initcap(F.concat(*parts))
 
     def given_name(names: str) -> Column:

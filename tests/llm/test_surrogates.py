@@ -62,6 +62,12 @@ def test_whole_names_and_their_further_mentions(make_docs):
     assert not re.search("Karl|Braun|Lutz|Brien", found[2])
 
 
+def test_people_of_one_family_name_keep_apart(make_docs):
+    given = [a + b for a in ("Ka", "Lo", "Mi", "Nu", "Pe") for b in ("ran", "bert", "lo", "tas", "vin")]
+    found = replaced(make_docs([f"Mr. {name} Smith" for name in given]))
+    assert len({r["text"] for r in found.values()}) == len(given)
+
+
 def test_the_key_decides(make_docs):
     docs = make_docs(TEXTS[:1])
     assert replaced(docs)[0]["text"] == replaced(docs)[0]["text"] != replaced(docs, "other")[0]["text"]
