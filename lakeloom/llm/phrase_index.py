@@ -4,7 +4,10 @@ The index stores a posting (term, document, position) for each training word tha
 a window of consecutive benchmark words starts from its rarest terms: their postings, each moved back by the term's place
 in the benchmark text, must meet at one start. Overlapping windows mostly share these terms, so a posting is looked up once
 for each place in a benchmark text, not for each window. Only documents where they meet are read again, to confirm the other
-words. Confirmed in order, the window is an exact match; with all its words close by, in any order, a proximity match.
+words. Confirmed in order, the window is an exact match.
+
+A proximity match has all words of a window in any order, with a few others between them. For these, the rarest terms need
+only meet in a stretch of text.
 
 Defined results: NULL and empty texts have no words and no matches, nor do items without words. An item shorter than a
 window is one window. Rows that repeat an id and its text get equal results. NULL ids are ids like any other.
@@ -60,10 +63,11 @@ def index_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return stored(postings.select("doc", "term", "position"), "postings")
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = 5) -> tuple[DataFrame, DataFrame]:
+def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int | None = 5) -> tuple[DataFrame, DataFrame]:
     """Word counts (``doc``, ``n_words``) and matches of the windows of ``items`` in ``docs``.
 
-    A match has ``doc``, ``items``, ``start`` and ``length`` in words, and ``exact``; proximity matches may spread over ``slack`` more words on either side.
+    A match has ``doc``, ``items``, ``start`` and ``length`` in words, and ``exact``. Proximity matches may be up to ``2 * slack`` words longer
+    than their window; from each stretch of text the shortest is taken. Without ``slack`` only exact matches are sought.
     """
     windows = stored(windows_of(items, size), "windows")
     marks = docs.sparkSession.createDataFrame([(END, -1), ("", -2)], "word string, term long")
@@ -97,16 +101,44 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: i
     texts = docs.select(_key(), "text").join(candidates, "doc").select("doc", "found", terms(F.col("text")).alias("all"))
     length = F.size("match.words")
     here = F.slice("all", F.col("match.start") + 1, length)
-    near = F.slice("all", F.greatest(F.col("match.start") + 1 - slack, F.lit(1)), length + 2 * slack)
-    matches = texts.select("doc", "all", F.explode("found").alias("match")).select(
-        "doc", "match.items", "match.start", length.alias("length"), (here == F.col("match.words")).alias("exact"),
-        (F.size(F.array_except("match.words", near)) == 0).alias("close"))
-    return counts, matches.where("exact or close").drop("close").distinct()
+    matches = texts.select("doc", "all", F.explode("found").alias("match")).where(here == F.col("match.words"))
+    matches = matches.select("doc", "match.items", "match.start", length.alias("length"), F.lit(True).alias("exact"))
+    if slack is not None:
+        matches = matches.unionByName(_close_matches(docs, windows, postings, rarest, size + 2 * slack, slack))
+    return counts, matches.distinct()
+
+
+def _close_matches(docs: DataFrame, windows: DataFrame, postings: DataFrame, rarest: DataFrame, reach: int, slack: int) -> DataFrame:
+    """The shortest run of at most ``reach`` words that holds a window's words, for each stretch of text where its ``rarest`` terms meet."""
+    anchors = rarest.select("passage", "at", "term").distinct()
+    needs = anchors.groupBy("passage", "at").agg(F.count(F.lit(1)).alias("needed"))
+    # Stretches are twice as long as a match and overlap by half, so each match lies in one of them.
+    part = F.floor(F.col("position") / reach)
+    met = postings.join(anchors, "term").select("doc", "passage", "at", "term", F.explode(F.array(part - 1, part)).alias("stretch"))
+    met = met.groupBy("doc", "passage", "at", "stretch").agg(F.count_distinct("term").alias("met"))
+    met = met.join(needs, ["passage", "at"]).where("met = needed").join(windows, ["passage", "at"])
+    found = stored(met.groupBy("doc").agg(F.collect_list(F.struct("stretch", "words", "items")).alias("found")), "close-candidates")
+
+    texts = docs.select(_key(), "text").join(found, "doc").select("doc", terms(F.col("text")).alias("all"), F.explode("found").alias("match"))
+    texts = texts.select("doc", "all", "match.*", F.greatest(F.col("stretch") * reach, F.lit(0)).cast("int").alias("first"))
+    length = F.size("words")
+
+    def holds(start: Column, n: Column) -> Column:
+        run = F.slice("all", start + 1, n)
+        return F.forall("words", lambda w: F.size(F.filter(run, lambda x: x == w)) >= F.size(F.filter("words", lambda x: x == w)))
+
+    last = F.least((F.col("stretch") + 2) * reach, F.size("all")).cast("int") - 1
+    starts = F.filter(F.sequence("first", F.greatest(last, F.col("first"))), lambda s: F.array_contains("words", F.get("all", s)) & holds(s, length + 2 * slack))
+    runs = F.transform(starts, lambda s: F.struct(
+        F.array_min(F.filter(F.sequence(length, length + 2 * slack), lambda n: holds(s, n))).alias("length"), s.alias("start")))
+    texts = texts.withColumn("run", F.array_min(runs)).where("run is not null")
+    return texts.select("doc", "items", F.col("run.start").cast("long").alias("start"), "run.length",
+                        (F.slice("all", F.col("run.start") + 1, F.col("run.length")) == F.col("words")).alias("exact"))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """Per document ``n_words``, ``n_hit`` words inside exact matches, and the sorted ``items`` that match."""
-    counts, matches = find_phrases(docs, items, size)
+    counts, matches = find_phrases(docs, items, size, slack=None)
     exact = stored(matches.where("exact"), "phrase-matches")
     inside = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     hits = exact.select("doc", inside.alias("position")).distinct().groupBy("doc").agg(F.count(F.lit(1)).alias("n_hit"))
@@ -118,6 +150,6 @@ def contamination_report(docs: DataFrame, items: DataFrame, size: int = WINDOW)
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The documents without an exact match, with all their columns."""
-    _, matches = find_phrases(docs, items, size)
+    _, matches = find_phrases(docs, items, size, slack=None)
     hit = stored(matches.where("exact").select(F.col("doc").alias("__doc")).distinct(), "contaminated")
     return docs.withColumn("__own", _key()).join(hit, F.col("__own") == F.col("__doc"), "left_anti").drop("__own")

@@ -52,5 +52,7 @@ def test_whole_corpus(documents, benchmark):
 
 def test_proximity_matches_may_change_the_order(spark, make_docs):
     items = spark.createDataFrame([("i", "alpha beta gamma delta")], "item_id string, text string")
-    _, matches = phrase_index.find_phrases(make_docs(["alpha beta delta gamma", "alpha beta gamma delta"]), items)
-    assert {(r["doc"]["doc_id"], r["exact"]) for r in matches.collect()} >= {(1, True)}
+    texts = ["alpha beta delta gamma", "alpha beta gamma delta", "alpha beta gamma", "x " * 18 + "delta gamma or beta, alpha", "alpha beta gamma" + " x" * 12 + " delta"]
+    _, matches = phrase_index.find_phrases(make_docs(texts), items)
+    found = {(r["doc"]["doc_id"], r["start"], r["length"], r["exact"]) for r in matches.collect()}
+    assert found == {(0, 0, 4, False), (1, 0, 4, True), (3, 18, 5, False)}
