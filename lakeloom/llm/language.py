@@ -65,7 +65,7 @@ class LanguageModel:
             tried = [*chosen, int(language)]
             mixed, likely = _proportions(counts, chances[:, tried])
             if likely - best <= penalty:
-                break
+                continue  # a relative of the main language adds little, but the next one may
             chosen, best, share = tried, likely, mixed
         main = int(np.argmax(share))
         return self.languages[chosen[main]], float(share[main])

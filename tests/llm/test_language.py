@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from lakeloom.llm import language
@@ -33,6 +34,14 @@ def test_a_document_in_two_languages_gets_the_share_of_the_longer_part(documents
     assert model.mixture(texts["en"].encode())[1] > 0.95
 
 
+def test_a_relative_of_the_main_language_does_not_hide_a_third():
+    main, third = b"the quick brown fox jumps over the lazy dog ", b"zwei kleine igel gehen heute baden "
+    samples = [main * 20, main * 20 + b"some other words ", third * 20]
+    counts = np.stack([np.bincount(language.ngram_buckets(t), minlength=language.BUCKETS) + 0.5 for t in samples], axis=1)
+    found, share = language.LanguageModel(("main", "relative", "third"), counts / counts.sum(axis=0)).mixture(main * 30 + third * 10)
+    assert found == "main" and 0.6 < share < 0.9
+
+
 def test_nothing_to_learn_from(make_docs):
     empty = make_docs([]).select("text", "lang")
     found = language.identify_languages(make_docs(["some words"]), language.learn_languages(empty)).first()
