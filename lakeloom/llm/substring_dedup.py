@@ -109,7 +109,7 @@ def reference_places(anchors: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("doc", "place", "block"))
     index = anchors.groupBy("anchor").agg(first.alias("first"), (F.min("block") == F.max("block")).alias("alike"), F.count(F.lit(1)).alias("n"))
-    found = anchors.join(index.where("n > 1").drop("n"), "anchor")
+    found = anchors.join(stored(index.where("n > 1").drop("n"), "reference-blocks"), "anchor")
     own = F.col("first.doc") == F.col("doc")
     reference = F.when(~(own & (F.col("first.place") == F.col("place"))), F.col("first.doc"))
     place = F.struct("place", "before", "after", "alike", (F.col("first.block") == F.col("block")).alias("same"),
