@@ -197,6 +197,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     claims = stored(map_batches(texts, parse, schema), "repeated-passages")
     open_ = claims.where("window is not null")
     repeated = open_.groupBy("window", "window_again").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeated = stored(repeated, "repeated-windows")
     settled = claims.where("window is null")
     return settled.select("doc", "start", "stop").unionByName(open_.join(repeated, ["window", "window_again"]).select("doc", "start", "stop"))
 
