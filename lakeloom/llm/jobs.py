@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import edit_counts, language, mixing, phrase_index, repetition, secret_ledger, simhash, substring_dedup, surrogates, token_files, url_rules
+from lakeloom.llm import edit_counts, language, lexical_search, mixing, phrase_index, repetition, secret_ledger, simhash, substring_dedup, surrogates, token_files, url_rules
 from lakeloom.session import scratch_dir
 
 URL_RULES = (
@@ -111,3 +111,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document stand in passages that the corpus holds more than once, and a checksum of the others."""
     kept = substring_dedup.without_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare words."""
+    return lexical_search.search_corpus(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
