@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from lakeloom.functions.columns import utc_instant
 from lakeloom.jobs.models import CALENDAR
 from lakeloom.operators.dedup import upsert
 from lakeloom.operators.compare import diff_by_key
-from lakeloom.plans import build, checks, silver, staging
+from lakeloom.plans import build, checks, gold, silver, staging, upkeep
 from lakeloom.plans.silver import MODELS
 from lakeloom.session import scratch_dir
 from lakeloom.sources.bronze import read_all_bronze, read_bronze
+from lakeloom.sources.dated_store import DATED_TABLES, DatedStore
 from lakeloom.sources.runlog import RunLog
 from lakeloom.sources.store import CheckpointedTables, TableStore
 
@@ -98,6 +100,23 @@ def apply_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return model.merge(target, batch)
 
 
+def incremental_partition_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """Which days of each dated table an incremental build rewrote, and how many rows they hold afterwards."""
+    bronze = {t: read_bronze(spark, root, t) for t in schemas.DAILY_TABLES}
+    store = DatedStore(spark, scratch_dir(spark, "dated"), "day")
+    early = {t: arrived_by(df, START_CUTOFF) for t, df in bronze.items()}
+    models = [MODELS[n] for n in DATED_TABLES if n in MODELS]
+    build.run_concurrently([lambda m=m: store.publish(m.name, m.build(staging.stage(m.source)(early[m.source]))) for m in models])
+    store.publish("fct_order_items", gold.fct_order_items(*(store.read(n) for n in build.FACT_INPUTS)))
+    upkeep.set_marks(store, upkeep.latest_arrivals(early))
+    before = {n: set(store.parts(n)) for n in DATED_TABLES}
+    rewritten = upkeep.apply_new_raw_rows(spark, store, bronze, derived=False).parts
+    days = [(n, p, p in rewritten.get(n, ())) for n in DATED_TABLES for p in sorted(before[n] | set(store.parts(n)))]
+    counts = [store.read(n).groupBy("order_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), store.part().alias("part"), "rows") for n in DATED_TABLES]
+    found = spark.createDataFrame(days, "table_name string, part string, rewritten boolean").join(reduce(DataFrame.unionByName, counts), ["table_name", "part"], "left")
+    return found.select("table_name", F.try_to_date("part").alias("order_date"), F.coalesce("rows", F.lit(0)).alias("rows"), "rewritten")
+
+
 # Columns compared for each published table; the geolocation pick is open, so only its clocks count.
 def _compared_columns(name: str, df: DataFrame) -> list[str]:
     key = schemas.PUBLISHED_KEYS[name][0]

@@ -32,7 +32,6 @@ from lakeloom.sources.runlog import RunLog, utcnow
 from lakeloom.sources.store import TableStore
 
 MODES = ("backfill", "once", "all")
-STATE_SCHEMA = "cursor date, reference_loaded boolean, cutoff date, last_run timestamp_ntz"
 
 
 def iso_instant(instant: dt.datetime) -> str:
@@ -50,16 +49,22 @@ def stamp_lineage(df: DataFrame, ingested_at: str) -> DataFrame:
 
 
 def append_bronze(df: DataFrame, bronze_root: str, table: str) -> int:
-    """Append rows to a raw table in one write; returns the rows appended. Empty input writes nothing.
+    """Append rows to a raw table in one write; returns the rows appended. Empty input writes nothing."""
+    return append_load(df, bronze_root, table)[0]
+
+
+def append_load(df: DataFrame, bronze_root: str, table: str) -> tuple[int, str | None]:
+    """Like ``append_bronze``, with the folder of the new rows.
 
     Each load has a folder of its own, so loads and streams into the same table never meet.
     """
     obs = Observation(f"append_{table}_{id(df)}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if df.isEmpty():
-        return 0
-    counted.write.parquet(load_path(bronze_root, table, f"batch-{uuid.uuid4().hex}"))
-    return int(obs.get.get("rows", 0))
+        return 0, None
+    path = load_path(bronze_root, table, f"batch-{uuid.uuid4().hex}")
+    counted.write.parquet(path)
+    return int(obs.get.get("rows", 0)), path
 
 
 # Batch plan ------------------------------------------------------------------
@@ -200,26 +205,15 @@ class IngestState:
 
 
 def read_state(store: TableStore) -> IngestState:
-    df = store.read("ingest_state")
-    if df is None:
+    values = store.noted("ingest_state")
+    if values is None:
         return IngestState()
-    row = df.collect()[0]
-    return IngestState(
-        cursor=row["cursor"].isoformat() if row["cursor"] else None,
-        reference_loaded=bool(row["reference_loaded"]),
-        cutoff=row["cutoff"].isoformat() if row["cutoff"] else None,
-        last_run=row["last_run"],
-    )
+    last_run = values["last_run"]
+    return IngestState(**values | {"last_run": None if last_run is None else dt.datetime.fromisoformat(last_run)})
 
 
-def write_state(spark: SparkSession, store: TableStore, state: IngestState) -> None:
-    row = (
-        dt.date.fromisoformat(state.cursor) if state.cursor else None,
-        state.reference_loaded,
-        dt.date.fromisoformat(state.cutoff) if state.cutoff else None,
-        state.last_run,
-    )
-    store.publish("ingest_state", spark.createDataFrame([row], STATE_SCHEMA))
+def write_state(store: TableStore, state: IngestState) -> None:
+    store.note("ingest_state", vars(state) | {"last_run": None if state.last_run is None else state.last_run.isoformat()})
 
 
 def appended_rows(spark: SparkSession, bronze_root: str, tables: Sequence[str], ingested_at: str) -> DataFrame:
@@ -310,7 +304,7 @@ def ingest(
         cutoff=cutoff if mode == "backfill" else state.cutoff,
         last_run=run_instant,
     )
-    write_state(spark, state_store, new_state)
+    write_state(state_store, new_state)
     if run_log_path:
         log = RunLog(run_type=run_type or ("full" if mode == "backfill" else "incremental"))
         log.add("bronze", "ingest", None, rows_total, rows_total, started, utcnow())

@@ -2,9 +2,9 @@
 
 Parquet tables accept neither MERGE nor DELETE, and Spark cannot overwrite
 a path it is reading. So every publish writes a complete new version to its
-own folder, and only then appends one row (sequence, version) to the
-table's pointer dataset. Readers take the version with the highest
-sequence. The pointer append is a single-file commit, so a crash leaves
+own folder, and only then adds one small record (sequence, version) to the
+table's pointer folder. Readers take the version with the highest
+sequence. A record appears whole or not at all, so a crash leaves
 either the old or the new version current, never a half-written one.
 Assumes one writer per table.
 """
@@ -17,9 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.sources.paths import read_if_exists
-
-POINTER_SCHEMA = "seq bigint, version string"
+from lakeloom.sources.paths import read_records, write_record
 
 
 class TableStore:
@@ -29,6 +27,7 @@ class TableStore:
         # Current (sequence, version) per table, as this writer last saw it.
         self._current: dict[str, tuple[int, str]] = {}
         self._frames: dict[str, tuple[tuple[int, str], DataFrame]] = {}
+        self._noted: dict[str, tuple[int, dict | None]] = {}
 
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/pointer"
@@ -40,13 +39,10 @@ class TableStore:
         """(sequence, version) of the current version, or None when never published."""
         if name in self._current:
             return self._current[name]
-        pointer = read_if_exists(lambda: self.spark.read.schema(POINTER_SCHEMA).parquet(self._pointer(name)))
-        if pointer is None:
-            return None
-        rows = pointer.agg(F.max("seq").alias("seq"), F.max_by("version", "seq").alias("version")).collect()
-        if not rows or rows[0]["seq"] is None:
+        records = read_records(self.spark, self._pointer(name))
+        if not records:
             return None
-        self._current[name] = (int(rows[0]["seq"]), rows[0]["version"])
+        self._current[name] = (records[-1]["seq"], records[-1]["version"])
         return self._current[name]
 
     def exists(self, name: str) -> bool:
@@ -74,14 +70,28 @@ class TableStore:
             writer = writer.partitionBy(*parts)
         writer.parquet(self._version_path(name, version))
         rows = int(obs.get.get("rows", 0))
-        self.spark.createDataFrame([(seq, version)], POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._pointer(name)
-        )
+        write_record(self.spark, self._pointer(name), seq, {"seq": seq, "version": version})
         self._current[name] = (seq, version)
         written = self.spark.read.schema(df.schema).parquet(self._version_path(name, version))
         self._frames[name] = ((seq, version), written)
         return written, rows
 
+    def note(self, name: str, values: dict) -> None:
+        """Replace a small set of values kept beside the tables, such as cursors."""
+        seq = self._notes(name)[0] + 1
+        write_record(self.spark, f"{self.root}/{name}/notes", seq, values)
+        self._noted[name] = (seq, values)
+
+    def noted(self, name: str) -> dict | None:
+        """The values last given to ``note``; None when there are none."""
+        return self._notes(name)[1]
+
+    def _notes(self, name: str) -> tuple[int, dict | None]:
+        if name not in self._noted:
+            records = read_records(self.spark, f"{self.root}/{name}/notes")
+            self._noted[name] = (len(records), records[-1] if records else None)
+        return self._noted[name]
+
 
 class CheckpointedTables:
     """Tables held as reliably checkpointed DataFrames, for multi-step in-process runs.
