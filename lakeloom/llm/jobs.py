@@ -17,8 +17,9 @@ URL_RULES = (
     url_rules.UrlRule("block", "net/es/"),
     url_rules.UrlRule("block", "net/fr/"),
 )
-#: Mail addresses, network addresses and long numbers, written alike in Java's and Python's patterns.
-CONTACTS = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\+?[0-9][0-9() -]{7,}[0-9]"
+#: Mail addresses, network addresses and long numbers, written alike in Java's and Python's patterns. A domain has at most 127
+#: labels; without a bound Java recurses on each.
+CONTACTS = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,126}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\+?[0-9][0-9() -]{7,}[0-9]"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:

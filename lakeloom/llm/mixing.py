@@ -73,8 +73,9 @@ def _chosen(docs: DataFrame, weights: Sequence[float], budget_share: float, max_
     rows = rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
     finish = (F.col("total") + F.col("turn") * F.col("source_size")) / F.col("target")
     arrivals = rows.select("feed", "turn", "place", "size", finish.alias("finish"), F.lit(0).alias("queue"))
-    # Later than any finish time that the budget can reach, order no longer matters.
-    arrivals = arrivals.withColumn("slot", F.floor(F.least("finish", F.lit(2.0)) * (SLOTS // 2)))
+    # Slots widen from finish time 2 on, which a source with a small target passes by far: none gets more than a small share.
+    late = SLOTS + F.floor(F.log(F.greatest("finish", F.lit(2.0)) / 2) * (SLOTS // 2))
+    arrivals = arrivals.withColumn("slot", F.when(F.col("finish") < 2, F.floor(F.col("finish") * (SLOTS // 2))).otherwise(late))
     taken = running_total(arrivals, ["queue"], "slot", "finish", "size").where(F.col("total") <= budget + 0.5)
     cuts = taken.groupBy("feed", "turn").agg(F.max("place").alias("place"))
     cuts = cuts.groupBy("feed").agg(F.collect_list("place").alias("cuts"))

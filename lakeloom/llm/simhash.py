@@ -190,13 +190,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all its columns.
+    """One row of each group of near-duplicates, the one with the smallest id, with all its columns.
 
-    Rows that share an id count as one document. Documents without an id can't be told apart and are kept.
+    Rows are told apart by id and text, so different texts under one id, or without an id, are documents of their own.
+    Ids come before NULL.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    text = F.xxhash64("text")
-    first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), text)).orderBy(text)
-    kept = docs.join(copies, docs["doc_id"] == copies["__copy"], "left_anti").withColumn("__row", F.row_number().over(first))
-    return kept.where("__row = 1 or doc_id is null").drop("__row")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = stored(found.where("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct(), "simhash-kept")
+    kept = docs.withColumn("__own", own).join(first, F.col("__own") == F.col("__first"), "left_semi")
+    copy = F.row_number().over(Window.partitionBy("__own").orderBy("__own"))
+    return kept.withColumn("__copy", copy).where("__copy = 1").select(*(docs[c] for c in docs.columns))

@@ -73,7 +73,7 @@ PHONES = (
 )
 
 KINDS = (
-    Kind("mail", r"(?<![\p{L}\w.%+-])[\p{L}0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
+    Kind("mail", r"(?<![\p{L}\w.%+-])[\p{L}0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}"),
     Kind("address", r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])"),
     Kind("card", r"(?<![\w.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"),
     Kind("phone", rf"(?<![\w.])(?=[+(0-9])(?:{'|'.join(PHONES)})(?![0-9A-Za-z])"),

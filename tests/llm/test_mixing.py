@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.llm import mixing
 
@@ -35,3 +36,16 @@ def test_odd_rows_and_repeated_runs(make_docs):
 def test_nothing_to_mix(make_docs):
     assert mixing.mix_report(make_docs([])).count() == 0
     assert mixing.mixed_documents(make_docs([None, " "])).count() == 0
+
+
+def test_a_source_mixed_down_to_a_tenth_is_spread_over_slots(make_docs, monkeypatch):
+    seen = []
+
+    def spied(df, by, slot, order, value, inner=mixing.running_total):
+        seen.append(df.groupBy(*by, slot).count().agg(F.max("count")).first()[0])
+        return inner(df, by, slot, order, value)
+
+    monkeypatch.setattr(mixing, "running_total", spied)
+    docs = make_docs([(i, "some words here", "big" if i % 20 else "small") for i in range(20_000)])
+    taken = mixing.mix_report(docs, weights=(1, 10), budget_share=0.1).groupBy("source_size").agg(F.sum("taken")).count()
+    assert taken == 2 and max(seen) < 400

@@ -78,5 +78,12 @@ def test_one_document_of_each_group_stays(make_docs):
     docs = make_docs([(5, text, "a"), (3, text, "b"), (3, text, "b"), (9, "something else entirely here", "a"), (None, text, "c"), (None, None, "c")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 0, 3, 9]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 9]  # the one without an id has no text
     assert simhash.drop_near_duplicates(make_docs([])).count() == 0
+
+
+def test_dropping_keeps_different_texts_that_share_an_id(make_docs):
+    a, b, c = "one two three four five six", "seven eight nine ten eleven twelve", "red green blue black white grey"
+    rows = [(3, a, "web"), (5, a, "web"), (5, b, "web"), (7, c, "web"), (1, c, "web"), (1, a, "web"), (None, b, "web"), (None, "alone in the world of words", "web"), (9, None, "web"), (9, None, "web")]
+    kept = sorted(((r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(make_docs(rows)).collect()), key=str)
+    assert kept == sorted([(1, a), (5, b), (1, c), (None, "alone in the world of words"), (9, None)], key=str)
