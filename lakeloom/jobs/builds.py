@@ -9,6 +9,7 @@ rows stamped at or before it are exactly what had arrived.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -20,10 +21,12 @@ from lakeloom.functions.columns import utc_instant
 from lakeloom.jobs.models import CALENDAR
 from lakeloom.operators.dedup import upsert
 from lakeloom.operators.compare import diff_by_key
-from lakeloom.plans import build, checks, gold, silver, staging, upkeep
+from lakeloom.plans import build, checks, gold, history, reports, silver, staging, upkeep
+from lakeloom.plans import gated_build as gated
 from lakeloom.plans.silver import MODELS
 from lakeloom.session import scratch_dir
-from lakeloom.sources.bronze import read_all_bronze, read_bronze
+from lakeloom.sources.bronze import bronze_path, open_raw_tables, read_all_bronze, read_bronze
+from lakeloom.sources.csv import export_csv, seed_path
 from lakeloom.sources.dated_store import DATED_TABLES, DatedStore
 from lakeloom.sources.runlog import RunLog
 from lakeloom.sources.store import CheckpointedTables, TableStore
@@ -117,6 +120,34 @@ def incremental_partition_rewrite(spark: SparkSession, root: str) -> DataFrame:
     return found.select("table_name", F.try_to_date("part").alias("order_date"), F.coalesce("rows", F.lit(0)).alias("rows"), "rewritten")
 
 
+def gated_build(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every table of a build that stops below failing tables."""
+    store = _store(spark, "gated")
+    return gated.build_gated(spark, read_all_bronze(spark, root), store, calendar=CALENDAR, must_pass=False).report(spark)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each order was published with which status."""
+    return history.order_status_history(read_bronze(spark, root, "orders"))
+
+
+def build_from_each_source(spark: SparkSession, root: str) -> DataFrame:
+    """Gold totals built from files, catalog tables and seed files that hold the same rows."""
+    seeds, prefix, totals = scratch_dir(spark, "all-seeds"), f"raw_{uuid.uuid4().hex}_", []
+    names = {t: f"{prefix}{schemas.bronze_name(t)}" for t in schemas.ALL_TABLES}
+    for t, df in read_all_bronze(spark, root).items():
+        export_csv(df, seed_path(seeds, t))
+        spark.catalog.createTable(names[t], path=bronze_path(root, t), source="parquet")
+    try:
+        for kind, place in (("files", root), ("catalog", prefix), ("seeds", seeds)):
+            t = build.build_tables(open_raw_tables(spark, kind, place), CALENDAR)
+            totals.append((kind, *reports.gold_totals(t["fct_order_items"], t["dim_customer"], t["fct_daily_sales"]).first()))
+    finally:
+        for name in names.values():  # entries made above; the files stay
+            spark.sql(f"DROP TABLE {name}")
+    return spark.createDataFrame(totals, "source_kind string, item_count bigint, customer_count bigint, sales_days bigint, revenue double")
+
+
 # Columns compared for each published table; the geolocation pick is open, so only its clocks count.
 def _compared_columns(name: str, df: DataFrame) -> list[str]:
     key = schemas.PUBLISHED_KEYS[name][0]

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom import schemas
 from lakeloom.plans import ingest as ing
-from lakeloom.plans import prepare, silver
-from lakeloom.sources.bronze import read_all_bronze, read_bronze, read_control
+from lakeloom.plans import prepare, silver, views
+from lakeloom.plans.build import run_concurrently
+from lakeloom.session import scratch_dir
+from lakeloom.sources.bronze import bronze_path, read_all_bronze, read_bronze, read_by_arrival, read_control, write_by_arrival
 
 # The last order date of the backfill; later folders are loaded day by day.
 CUTOFF = dt.date(2018, 6, 30)
@@ -81,3 +84,21 @@ def attach_order_dates(spark: SparkSession, root: str) -> DataFrame:
     lines = read_bronze(spark, root, "order_items").select(*_ITEM_SOURCE).distinct()
     orders = silver.silver_orders(read_bronze(spark, root, "orders"))
     return prepare.attach_order_date(lines, orders, ("shipping_limit_date",))
+
+
+def raw_by_arrival_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and folders of each load run in copies of the raw tables that keep runs apart."""
+    place = scratch_dir(spark, "raw-by-arrival")
+
+    def copy(table: str) -> None:
+        write_by_arrival(read_bronze(spark, root, table), bronze_path(place, table))
+
+    run_concurrently([lambda t=t: copy(t) for t in schemas.ALL_TABLES])
+    runs = [read_by_arrival(spark, bronze_path(place, t), t).groupBy("_ingested_at").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_batch_id").alias("batches"))
+            .select(F.lit(schemas.bronze_name(t)).alias("table_name"), "_ingested_at", "rows", "batches") for t in schemas.ALL_TABLES]
+    return reduce(DataFrame.unionByName, runs)
+
+
+def staging_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the typed staging views and counts the raw values that typing turns into NULL."""
+    return views.lost_values(spark, root, views.publish_staging_views(spark, root))

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -212,7 +214,7 @@ def read_state(store: TableStore) -> IngestState:
     return IngestState(**values | {"last_run": None if last_run is None else dt.datetime.fromisoformat(last_run)})
 
 
-def write_state(store: TableStore, state: IngestState) -> None:
+def write_state(spark: SparkSession, store: TableStore, state: IngestState) -> None:
     store.note("ingest_state", vars(state) | {"last_run": None if state.last_run is None else state.last_run.isoformat()})
 
 
@@ -304,7 +306,7 @@ def ingest(
         cutoff=cutoff if mode == "backfill" else state.cutoff,
         last_run=run_instant,
     )
-    write_state(state_store, new_state)
+    write_state(spark, state_store, new_state)
     if run_log_path:
         log = RunLog(run_type=run_type or ("full" if mode == "backfill" else "incremental"))
         log.add("bronze", "ingest", None, rows_total, rows_total, started, utcnow())
@@ -354,3 +356,52 @@ def ingest_by_control(
     if run_log_path:
         log.append_to(spark, run_log_path)
     return loaded.select("table_name", F.col("next_batch_date").alias("batch_date"), "rows")
+
+
+def _matches(pattern: str, path: str) -> bool:
+    """Whether a whole path fits a pattern in which ``*`` stands for any characters."""
+    return re.fullmatch(".*".join(map(re.escape, pattern.split("*"))), path) is not None
+
+
+def backfill_by_control(
+    spark: SparkSession, landing: str, bronze_root: str, control_store: TableStore, globs: Sequence[str], run_instant: dt.datetime,
+    cutoff: dt.date, run_log_path: str | None = None,
+) -> DataFrame:
+    """Copy the history of every active source, then set all daily cursors to ``cutoff`` in one update.
+
+    Folders are named ``landing/<folder>`` in the control table and its patterns. A folder that two patterns match is copied
+    twice; deduplication by key absorbs that. If a copy fails, the error is raised and no cursor moves. Returns per active
+    source its distinct ``folders``, the ``rows`` appended, and its cursor.
+    """
+    control, started = control_store.read("ingest_control"), utcnow()
+    copies: dict[str, list[str]] = {}
+    for job in backfill_plan(control, globs).collect():
+        copies.setdefault(job["table_name"], []).append(job["folder_glob"])
+    active = control.where("is_active = 1").collect()
+    folders, stamp, done = land.folders_by_table(spark, landing), iso_instant(run_instant), {}
+
+    def copy(source: str, table: str) -> None:
+        known = [*folders.get(table, ()), land.REFERENCE_BATCH]
+        times = Counter(f for pattern in copies.get(source, ()) for f in known if _matches(pattern, f"landing/{f}"))
+        found, rows = set(), 0
+        for again in range(max(times.values(), default=0)):
+            chosen = [f for f, n in times.items() if n > again]
+            df = land.read_landing(spark, landing, table, chosen, folders.get(table))
+            if df is not None:
+                found |= {f for f in chosen if (f == land.REFERENCE_BATCH) == (table in schemas.REFERENCE_TABLES)}
+                rows += append_bronze(stamp_lineage(df, stamp).select(*schemas.columns(schemas.bronze_columns(table))), bronze_root, table)
+        done[source] = (len(found), rows)
+
+    from lakeloom.plans.build import run_concurrently
+
+    run_concurrently([lambda r=r: copy(r["table_name"], r["destination_table"].removeprefix("bronze_")) for r in active])
+    daily = (F.col("is_active") == 1) & (F.col("load_type") == "daily")
+    moved = control.withColumn("last_batch_date", F.when(daily, F.lit(cutoff)).otherwise(F.col("last_batch_date")))
+    control_store.publish("ingest_control", moved)
+    if run_log_path:
+        log = RunLog(run_type="full")
+        for source, (_, rows) in done.items():
+            log.add("bronze", "ingest", source, rows, rows, started, utcnow())
+        log.append_to(spark, run_log_path)
+    rows = [(r["table_name"], r["load_type"], *done[r["table_name"]], cutoff if r["load_type"] == "daily" else r["last_batch_date"]) for r in active]
+    return spark.createDataFrame(rows, "table_name string, load_type string, folders bigint, rows bigint, last_batch_date date")

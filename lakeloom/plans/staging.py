@@ -8,7 +8,7 @@ No row is filtered, so Catalyst folds these projections into the scans.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -44,14 +44,19 @@ def conform(df: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
     text with offset, as the zoneless UTC instant). A source column missing
     from the file set becomes a typed NULL.
     """
-    present = set(df.columns)
+    return df.selectExpr(*projection(df.columns, spec))
+
+
+def projection(columns: Iterable[str], spec: list[tuple[str, str, str]]) -> list[str]:
+    """The SQL expressions of ``conform`` for a table with these columns."""
+    present = set(columns)
     exprs = []
     for source, kind, target in spec:
         if kind not in _KIND_SQL:
             raise ValueError(f"unknown kind {kind!r}")
         c = _quote(source) if source in present else f"CAST(NULL AS {_NULL_TYPE.get(kind, kind.upper())})"
         exprs.append(f"{_KIND_SQL[kind].format(c=c)} AS {_quote(target)}")
-    return df.selectExpr(*exprs)
+    return exprs
 
 
 _LINEAGE = [

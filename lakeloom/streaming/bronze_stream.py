@@ -71,9 +71,17 @@ def start_bronze_stream(
     table: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    after: str | None = None,
+    until: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream of one table into its raw table; the checkpoint lives at ``checkpoint``."""
+    """Start the stream of one table into its raw table; the checkpoint lives at ``checkpoint``.
+
+    ``after`` and ``until`` (inclusive) limit it to a range of daily folders, so that it can take over from a batch load or
+    from another stream. Files of other folders are not opened.
+    """
     stream = landing_stream(spark, landing, table, max_files_per_trigger)
+    for limit, rule in ((after, F.col(land.BATCH_COLUMN) > after), (until, F.col(land.BATCH_COLUMN) <= until)):
+        stream = stream if limit is None else stream.where(rule)
     stream_id: Future[str] = Future()
     writer = stream.writeStream.foreachBatch(_writer(bronze_root, table, stream_id)).option(
         "checkpointLocation", f"{checkpoint.rstrip('/')}/{table}"
