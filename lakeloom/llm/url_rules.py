@@ -90,10 +90,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     """Per page its ``host``, ``path``, the longest ``rule`` that fits, and the ``verdict``."""
     verdicts = {r.place: r.verdict for r in rules}
     lengths = sorted({len(p) - p.index("/") for p in verdicts})
+    most = max((p.partition("/")[0].count(".") + 1 for p in verdicts), default=1)
     name = DigestArray.of(list(verdicts)).share(pages.sparkSession)
 
     def candidates(host: str, path: str) -> list[str]:
-        labels = host.split(".")
+        # A rule's host has at most ``most`` labels, so longer parent domains can't fit.
+        labels = host.rsplit(".", most)[-most:] if host.count(".") >= most else host.split(".")
         domains = [".".join(labels[i:]) for i in range(len(labels))]
         return [d + path[:n] for d in domains for n in lengths if len(path) >= n]
 

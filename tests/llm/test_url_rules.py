@@ -1,7 +1,7 @@
 import re
 
 from lakeloom.llm.jobs import URL_RULES
-from lakeloom.llm.url_rules import DigestArray, judge_urls
+from lakeloom.llm.url_rules import DigestArray, UrlRule, judge_urls
 
 URLS = [
     None, "", "no scheme", "http://", "https://WWW.Example.com/en/a?x=/fr/#y", "https://example.com/en/", "http://sub.example.com/en", "http://example.com",
@@ -33,3 +33,11 @@ def test_colliding_digests_are_told_apart():
     held = DigestArray.of(["a", "b", "d"], digest=lambda key: 7)
     assert held.holds(["a", "b", "c", "d", ""]).tolist() == [True, True, False, True, False]
     assert DigestArray.of([]).holds(["a"]).tolist() == [False]
+
+
+def test_hosts_of_any_length(spark):
+    hosts = ["a." * 100_000 + "example.com", "b" * 1_000_000 + ".net", "." * 100_000, "com"]
+    pages = spark.createDataFrame([(i, f"http://{h}/en/x", "clash") for i, h in enumerate(hosts)], "page_id long, url string, host string")
+    rules = [UrlRule("block", "example.com/en/"), UrlRule("allow", "com/"), UrlRule("block", "net/")]
+    found = {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in judge_urls(pages, rules).collect()}
+    assert found == {0: (hosts[0], "example.com/en/", "block"), 1: (hosts[1], "net/", "block"), 2: (hosts[2], None, "allow"), 3: ("com", "com/", "allow")}
