@@ -68,6 +68,36 @@ def test_people_of_one_family_name_keep_apart(make_docs):
     assert len({r["text"] for r in found.values()}) == len(given)
 
 
+def test_names_without_a_title_streets_accounts_and_identity_numbers(make_docs):
+    text = "Contact John Smith, 12 Main Street, SSN 078-05-1120, IBAN DE89 3704 0044 0532 0130 00. Hauptstraße 7 is where John lives."
+    found = replaced(make_docs([text]))[0]
+    assert not re.search("John|Smith|Main|078|1120|3704|0532|Haupt", found["text"]) and found["n_replaced"] == 6
+    form = r"Contact (\w+) \w+, \d\d \w+ Street, SSN \d{3}-\d\d-\d{4}, IBAN (DE\d\d(?: \d{4}){4} \d\d)\. \w+straße \d is where \1 lives\."
+    account = re.fullmatch(form, found["text"])[2].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_blanks_and_line_ends_within_names(make_docs):
+    texts = ["Mr. John\nSmith came.", "Mr.  Adam Cole came.", "Ask Mr. Cole\nHello there", "Mary\u00a0Jones came."]
+    found = {i: r["text"] for i, r in replaced(make_docs(texts)).items()}
+    assert re.fullmatch(r"Mr\. \w+\n\w+ came\.", found[0]) and re.fullmatch(r"Mr\.  \w+ \w+ came\.", found[1])
+    assert re.fullmatch(r"Ask Mr\. \w+\nHello there", found[2]) and re.fullmatch("\\w+\u00a0\\w+ came\\.", found[3])
+    assert not re.search("John|Smith|Adam|Cole|Mary|Jones", "".join(found.values()))
+
+
+def test_everyday_words_stay_unless_they_mean_the_person(make_docs):
+    found = replaced(make_docs(["Mr Will May came. In May, Will we go? May 5. Then May said no to Will's plan."]))[0]["text"]
+    will, may = re.match(r"Mr (\w+) (\w+) came", found).groups()
+    assert found == f"Mr {will} {may} came. In May, Will we go? May 5. Then {may} said no to {will}'s plan." and "May" != may
+
+
+def test_the_key_stays_out_of_the_plan(spark, monkeypatch):
+    plans, write = [], surrogates.stored
+    monkeypatch.setattr(surrogates, "stored", lambda df, label: plans.append(df._jdf.queryExecution().toString()) or write(df, label))
+    surrogates.assign_surrogates(spark.sql("select 'phone' as kind, '12345678' as value"), "made-up-key").collect()
+    assert len(plans) > 1 and "made-up-key" not in "".join(plans)
+
+
 def test_the_key_decides(make_docs):
     docs = make_docs(TEXTS[:1])
     assert replaced(docs)[0]["text"] == replaced(docs)[0]["text"] != replaced(docs, "other")[0]["text"]
