@@ -29,7 +29,7 @@ from lakeloom.sources.bronze import bronze_path, open_raw_tables, read_all_bronz
 from lakeloom.sources.csv import export_csv, seed_path
 from lakeloom.sources.dated_store import DATED_TABLES, DatedStore
 from lakeloom.sources.runlog import RunLog
-from lakeloom.sources.store import CheckpointedTables, TableStore
+from lakeloom.sources.store import TableStore
 
 # The instant the earlier state is taken at by the incremental jobs.
 START_CUTOFF = dt.datetime(2018, 8, 1, 0, 0, 0)
@@ -120,6 +120,17 @@ def incremental_partition_rewrite(spark: SparkSession, root: str) -> DataFrame:
     return found.select("table_name", F.try_to_date("part").alias("order_date"), F.coalesce("rows", F.lit(0)).alias("rows"), "rewritten")
 
 
+def restated_sales_days(spark: SparkSession, root: str) -> DataFrame:
+    """Sales days whose figures changed through rows that arrived after the earlier state."""
+    bronze = {t: read_bronze(spark, root, t) for t in ("order_items", "orders", "customers")}
+
+    def daily_sales(raw: Mapping[str, DataFrame]) -> DataFrame:
+        fact = gold.fct_order_items(silver.silver_order_items(raw["order_items"]), silver.silver_orders(raw["orders"]), silver.silver_customers(raw["customers"]))
+        return gold.fct_daily_sales(fact)
+
+    return reports.restated_sales_days(daily_sales({t: arrived_by(df, START_CUTOFF) for t, df in bronze.items()}), daily_sales(bronze))
+
+
 def gated_build(spark: SparkSession, root: str) -> DataFrame:
     """Status of every table of a build that stops below failing tables."""
     store = _store(spark, "gated")
@@ -156,7 +167,7 @@ def _compared_columns(name: str, df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != key]
 
 
-def replay_increments(spark: SparkSession, bronze: Mapping[str, DataFrame], store) -> dict[str, DataFrame]:
+def replay_increments(spark: SparkSession, bronze: Mapping[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
     """Apply the incremental build once per distinct arrival instant, oldest first.
 
     The run instants (one per load run, so their number does not grow with
@@ -193,7 +204,7 @@ def replay_increments(spark: SparkSession, bronze: Mapping[str, DataFrame], stor
 
 def incremental_equals_rebuild(spark: SparkSession, root: str) -> DataFrame:
     bronze = read_all_bronze(spark, root)
-    replayed = replay_increments(spark, bronze, CheckpointedTables(spark))
+    replayed = replay_increments(spark, bronze, _store(spark, "replay"))
     rebuilt = build.build_tables(bronze)
     parts = []
     for name in schemas.PUBLISHED:

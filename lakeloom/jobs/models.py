@@ -109,3 +109,7 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_scorecard(
         silver_sellers(spark, root), fct_order_items(spark, root), silver_orders(spark, root), silver_order_reviews(spark, root)
     )
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_cohorts(fct_order_items(spark, root))

@@ -50,6 +50,10 @@ def check_delivered_after_purchase(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_delivered_after_purchase(_tables(spark, root)["silver_orders"])
 
 
+def check_expressions(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_expressions(_tables(spark, root))
+
+
 def check_status_distinct_count(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_status_distinct_count(_tables(spark, root)["silver_orders"])
 

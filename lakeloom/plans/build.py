@@ -26,7 +26,7 @@ from lakeloom.plans import checks, gold, silver
 from lakeloom.plans.staging import stage
 from lakeloom.plans.silver import MODELS, lookups_for, silver_quarantine_order_items, stage_all
 from lakeloom.sources.runlog import RunLog, utcnow
-from lakeloom.sources.store import CheckpointedTables, TableStore
+from lakeloom.sources.store import TableStore
 
 # Independent tables are written by concurrent Spark jobs from this many driver threads.
 PARALLEL_WRITES = 6
@@ -70,7 +70,7 @@ class BuildResult:
 _RESULT_LOCK = threading.Lock()
 
 
-def _publish(store: TableStore | CheckpointedTables, result: BuildResult, name: str, df: DataFrame, log: RunLog, layer: str) -> DataFrame:
+def _publish(store: TableStore, result: BuildResult, name: str, df: DataFrame, log: RunLog, layer: str) -> DataFrame:
     started = utcnow()
     written, rows = store.publish(name, df)
     with _RESULT_LOCK:
@@ -101,7 +101,7 @@ def run_concurrently(tasks: list[Callable[[], object]]) -> None:
         future.result()
 
 
-def publish_derived(store: TableStore | CheckpointedTables, result: BuildResult, log: RunLog, fact: DataFrame | None = None, calendar: gold.Calendar | None = None) -> None:
+def publish_derived(store: TableStore, result: BuildResult, log: RunLog, fact: DataFrame | None = None, calendar: gold.Calendar | None = None) -> None:
     """Quarantine, dimensions and daily sales, rebuilt from the published silver tables and fact."""
     t = dict(result.tables)
     jobs = [
@@ -125,7 +125,7 @@ def _gate(spark, result: BuildResult, gate: bool, exclude_tags, as_of, must_pass
         result.require_passed()
 
 
-def _mark_fact_inputs(store: TableStore | CheckpointedTables, tables: Mapping[str, DataFrame]) -> None:
+def _mark_fact_inputs(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
     """Record what the fact has taken. Written after the fact: a stop in between makes the next build repeat harmless work."""
     marks = [tables[n].agg(F.lit(n).alias("input"), F.max("_ingested_at").alias("arrived_until")) for n in FACT_INPUTS]
     store.publish(FACT_MARKS, marks[0].unionByName(marks[1]).unionByName(marks[2]))
@@ -134,7 +134,7 @@ def _mark_fact_inputs(store: TableStore | CheckpointedTables, tables: Mapping[st
 def build_full_refresh(
     spark: SparkSession,
     bronze: Mapping[str, DataFrame],
-    store: TableStore | CheckpointedTables,
+    store: TableStore,
     *,
     gate: bool = True,
     exclude_tags: Iterable[str] = (),
@@ -228,7 +228,7 @@ def fct_order_items_incremental(
 def build_incremental(
     spark: SparkSession,
     bronze: Mapping[str, DataFrame],
-    store: TableStore | CheckpointedTables,
+    store: TableStore,
     *,
     gate: bool = True,
     exclude_tags: Iterable[str] = (),
@@ -251,14 +251,14 @@ def build_incremental(
     """
     log = RunLog(run_type=run_type)
     result = BuildResult(log=log)
-    staged_all = stage_all(bronze)
+    staged = {"category_translation": stage("category_translation")(bronze["category_translation"])}
     batches: dict[str, DataFrame] = {}
     tasks: list[Callable[[], object]] = []
     for name, m in MODELS.items():
         stored = store.read(name)
         if only is not None and name not in only and stored is not None:
             result.tables[name] = stored
-            batches[m.source] = staged_all[m.source].where(F.lit(False))
+            batches[m.source] = stored.where(F.lit(False))
             continue
         if watermarks is not None and name in watermarks:
             mark = watermarks[name]
@@ -266,7 +266,7 @@ def build_incremental(
             mark = stored_watermark(stored)
         arrivals = staged_arrivals(m.source, bronze[m.source], mark if stored is not None else None)
         batches[m.source] = arrivals
-        lookups = lookups_for(m, staged_all)
+        lookups = lookups_for(m, staged)
         if stored is None:
             tasks.append(lambda name=name, m=m, a=arrivals, lk=lookups: _publish(store, result, name, m.build(a, **lk), log, "silver"))
             continue
@@ -284,7 +284,8 @@ def build_incremental(
 
     t = result.tables
     fact = store.read("fct_order_items")
-    marks = store.read(FACT_MARKS)
+    marks = store.read(FACT_MARKS) if watermarks is None else None
+    changed = None
     if only is not None and not set(FACT_INPUTS).intersection(only) and fact is not None:
         new_fact = None
     elif fact is None or (marks is None and watermarks is None):
@@ -294,8 +295,8 @@ def build_incremental(
             # The fact's own marks: silver may have taken rows that a stopped run never brought to the fact.
             taken = {r["input"]: r["arrived_until"] for r in marks.collect()}
             batches = {MODELS[n].source: staged_arrivals(MODELS[n].source, bronze[MODELS[n].source], taken[n]) for n in FACT_INPUTS}
-        changed = changed_orders(batches["order_items"], batches["orders"], batches["customers"], t["silver_orders"]).checkpoint()
-        new_fact = None if changed.isEmpty() else fct_order_items_incremental(
+        changed = changed_orders(batches["order_items"], batches["orders"], batches["customers"], t["silver_orders"]).persist()
+        new_fact = None if watermarks is None and changed.isEmpty() else fct_order_items_incremental(
             fact, changed, t["silver_order_items"], t["silver_orders"], t["silver_customers"]
         )
     if new_fact is None:
@@ -304,6 +305,8 @@ def build_incremental(
         publish_derived(store, result, log, new_fact, calendar)
     elif new_fact is not None:
         _publish(store, result, "fct_order_items", new_fact, log, "gold")
+    if changed is not None:
+        changed.unpersist()
     if new_fact is not None and watermarks is None:
         _mark_fact_inputs(store, t)
     if run_log_path:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -386,3 +388,32 @@ def require_contracts(results: DataFrame) -> None:
     failed = sorted(f"{r['dataset']}.{r['check']}" for r in rows if not r["passed"])
     if failed or not rows:
         raise ContractsFailed(f"contracts failed: {', '.join(failed)}" if rows else "no contracts to verify")
+
+
+@dataclass(frozen=True)
+class Rule:
+    """An expression that must hold: per row, or, if it aggregates, per group of ``group_by`` (empty: the whole table)."""
+
+    name: str
+    model: str
+    expression: str
+    group_by: tuple[str, ...] | None = None
+    where: str | None = None
+
+
+RULES = (
+    Rule("lines_complete", "silver_order_items", "max(order_item_id) = count(*)", ("order_id",)),
+    Rule("payments_complete", "silver_order_payments", "max(payment_sequential) = count(*)", ("order_id",)),
+    Rule("carrier_before_customer", "silver_orders", "order_delivered_customer_date >= order_delivered_carrier_date", where="order_status = 'delivered'"),
+    Rule("not_all_canceled", "fct_daily_sales", "sum(canceled_item_count) < sum(order_item_count)", ()),
+)
+
+
+def check_expressions(tables: Mapping[str, DataFrame], rules: Iterable[Rule] = RULES) -> DataFrame:
+    """For each rule the number of rows, groups or tables where it is false; NULL is no failure."""
+    def run(rule: Rule) -> DataFrame:
+        failing = q.check_expression(tables[rule.model], F.expr(rule.expression), rule.group_by, F.expr(rule.where) if rule.where else None)
+        counted = failing.agg(F.count(F.lit(1)).alias("failures"))
+        return counted.select(F.lit(rule.name).alias("check_name"), F.lit(rule.model).alias("model"), "failures", (F.col("failures") == 0).alias("passed"))
+
+    return reduce(DataFrame.unionByName, map(run, rules))

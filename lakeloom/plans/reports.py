@@ -7,7 +7,9 @@ per sales line, and a hot product or buyer is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import EXACT_MONEY, exact_sum
@@ -161,3 +163,45 @@ def seller_scorecard(sellers: DataFrame, fact: DataFrame, silver_orders: DataFra
         "seller_id", "seller_state", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "late_share", "mean_review_score",
     )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """How many of the people who first bought in a month came back in each later month, and what they spent.
+
+    Each cohort has a row for every month up to the latest one with sales. Lines without a known person don't count.
+    """
+    known = fact.where("customer_unique_id IS NOT NULL AND order_date IS NOT NULL")
+    spent = known.groupBy("customer_unique_id", F.trunc("order_date", "month").alias("month")).agg(_exact("price").alias("revenue_exact"))
+    spent = spent.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    active = spent.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue_exact").cast("double").alias("revenue"))
+    # From here on there is at most one row for each pair of months.
+    latest = active.agg(F.max("month")).scalar()
+    cohorts = active.where("month = cohort_month").select("cohort_month", F.col("customers").alias("cohort_size"))
+    months = cohorts.withColumn("month", F.explode(F.sequence("cohort_month", latest, F.expr("INTERVAL 1 MONTH"))))
+    return months.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_later"),
+        "cohort_size",
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )
+
+
+#: Figures compared between two builds of the daily sales.
+RESTATED = ("order_count", "order_item_count", "canceled_item_count", "revenue")
+
+
+def restated_sales_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days up to the last one of ``before`` whose daily sales differ in ``after``; revenue by half a cent or more.
+
+    A day that only one of them has counts as 0 in the other.
+    """
+    def figures(sales: DataFrame, side: str) -> DataFrame:
+        return sales.select("order_date", *(F.col(c).alias(f"{c}_{side}") for c in RESTATED))
+
+    last = before.agg(F.max("order_date")).scalar()
+    both = figures(before, "before").join(figures(after.where(F.col("order_date") <= last), "after"), "order_date", "full").na.fill(0)
+    counts = reduce(Column.__or__, (F.col(f"{c}_before") != F.col(f"{c}_after") for c in RESTATED[:-1]))
+    # Rounding takes away what doubles add to or lack from a difference of exactly half a cent.
+    restated = counts | (F.round(F.abs(F.col("revenue_before") - F.col("revenue_after")), 6) >= 0.005)
+    return both.where(F.col("order_date").isNotNull() & restated).select("order_date", *(f"{c}_{side}" for c in RESTATED for side in ("before", "after")))

@@ -91,29 +91,3 @@ class TableStore:
             records = read_records(self.spark, f"{self.root}/{name}/notes")
             self._noted[name] = (len(records), records[-1] if records else None)
         return self._noted[name]
-
-
-class CheckpointedTables:
-    """Tables held as reliably checkpointed DataFrames, for multi-step in-process runs.
-
-    Same ``read`` / ``publish`` interface as ``TableStore``. Each publish is
-    one job that writes the rows under ``spark.checkpoint.dir`` and cuts the
-    lineage, so a long replay neither re-computes earlier steps nor grows its
-    plans; a lost executor only costs re-reading checkpoint files.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self._frames: dict[str, DataFrame] = {}
-
-    def exists(self, name: str) -> bool:
-        return name in self._frames
-
-    def read(self, name: str) -> DataFrame | None:
-        return self._frames.get(name)
-
-    def publish(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> tuple[DataFrame, int | None]:
-        # A merge adds partitions at every step; rebalancing joins small ones and splits large ones.
-        frozen = df.hint("rebalance").checkpoint(eager=True)
-        self._frames[name] = frozen
-        return frozen, None
