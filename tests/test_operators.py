@@ -6,6 +6,7 @@ from helpers import T1, raw_orders
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import utc_instant
+from lakeloom.operators.dedup import split_by_keys
 from lakeloom.operators.quality import check_expression
 from lakeloom.plans import gold
 from lakeloom.plans.prepare import attach_customer_dates
@@ -46,3 +47,14 @@ def test_no_orders_make_no_dates(spark):
     empty = spark.createDataFrame([], "order_date date")
     assert gold.dim_date(empty, (dt.date(2016, 1, 1), dt.date(2019, 1, 1))).count() == 0
     assert gold.dim_date(empty).count() == 0
+
+
+def test_finding_the_rows_of_few_keys_shuffles_no_table_and_keeps_rows_without_a_key(spark):
+    stored = spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("b", 1, 1), (None, 1, 1)], "k string, n int, v int")
+    batch = spark.createDataFrame([("a", 2, 2), ("c", 1, 2), (None, 1, 2)], "k string, n bigint, v int")
+    for few in (False, True):
+        touched, others = split_by_keys(stored, batch, ["k", "n"], few)
+        assert [tuple(r) for r in touched.collect()] == [("a", 2, 1)]
+        assert {tuple(r) for r in others.collect()} == {("a", 1, 1), ("b", 1, 1), (None, 1, 1)}
+    plan = others._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
