@@ -119,7 +119,6 @@ def token_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = encoder(definition)
         for batch in slices(batches, "text"):
             split = [pieces(t or "") for t in batch.column("text").to_pylist()]
-            tokenizer.learn(split)
             sums = [TokenTree.of(own, tokenizer).sums for own in split]
             trees = (pa.array([s[i] for s in sums], pa.list_(pa.int64())) for i in (0, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *trees], ["doc_id", "text_hash", "chars", "tokens"])

@@ -57,3 +57,11 @@ def test_random_edits_reencode_little(tokenizer_file, plain):
         text, encoded = tree.apply(text, edits, tokenizer)
         assert tree.tokens == len(plain(text))
         assert encoded < 8000
+
+
+def test_words_with_marks_are_encoded_once(tokenizer_file, plain):
+    tokenizer = token_encoding.PieceEncoder(open(tokenizer_file, encoding="utf-8").read())
+    texts = [f"a house{mark} on a house" for mark in ("%%%", " &", "#", ")", "=", "/\n", "'s", "<|endoftext|>", "[1]")]
+    for text, code in zip(texts, tokenizer.encode(texts), strict=True):
+        assert memoryview(code).cast("I").tolist() == plain(text)
+    assert {p for p in tokenizer if "house" in p} == {" house", " house's", " house<|endoftext|>", " house[1]"}
