@@ -4,6 +4,7 @@ import pytest
 from helpers import T1, T2, T3, empty_raw, raw_customers, raw_items, raw_orders
 
 from lakeloom import schemas
+from lakeloom.jobs import builds
 from lakeloom.plans import build
 from lakeloom.session import scratch_dir
 from lakeloom.sources.store import TableStore
@@ -110,3 +111,28 @@ def test_failed_checks_stop_a_build_after_its_tables_are_written(spark):
     with pytest.raises(build.QualityGateFailed):
         build.build_full_refresh(spark, full, store, as_of=dt.datetime(2030, 1, 1))  # no recent arrivals
     assert TableStore(spark, store.root).read("fct_daily_sales").count() == 1
+
+
+def test_replay_reads_each_load_run_once_and_equals_a_rebuild(spark, monkeypatch):
+    early, full = _shipped_then_canceled(spark)
+    late = ("o2", "c2", "shipped", "2018-01-01 10:00:00", None, "2018-01-02 00:00:00", T3, "2018-01-01")
+    full["orders"] = full["orders"].unionByName(raw_orders(spark, [late]))
+    real, given = build.build_incremental, []
+
+    def recorded(session, bronze, store, **options):
+        given.append(sorted(r["_ingested_at"].day for r in bronze["orders"].collect()))
+        return real(session, bronze, store, **options)
+
+    monkeypatch.setattr(build, "build_incremental", recorded)
+    replayed = builds.replay_increments(spark, full, TableStore(spark, scratch_dir(spark, "test-replay")))
+    assert given == [[1], [2], [3]]
+    for name, df in build.build_tables(full).items():
+        assert _rows(replayed[name].select(*df.columns), df.columns[0]) == _rows(df, df.columns[0]), name
+
+
+def test_ids_of_changed_orders_are_not_dealt_over_all_shuffle_partitions(spark):
+    orders = build.build_tables(_shipped_then_canceled(spark)[0])["silver_orders"].localCheckpoint()
+    none = spark.createDataFrame([], "order_id string, customer_id string")
+    changed = build.changed_orders(orders, none, none, orders, few=True)
+    assert "Exchange hashpartitioning" not in changed._jdf.queryExecution().executedPlan().toString()
+    assert {r["order_id"] for r in changed.collect()} == {"o1"}
