@@ -58,7 +58,7 @@ def _writer(bronze_root: str, table: str, stream_id: Future[str]):
     def write(batch: DataFrame, epoch_id: int) -> None:
         stamp = iso_instant(_next_instant(f"{bronze_root}/{table}"))
         target = load_path(bronze_root, table, f"stream-{stream_id.result()}-{epoch_id}")
-        stamp_lineage(batch, stamp).select(*columns).write.mode("overwrite").parquet(target)
+        stamp_lineage(batch, stamp).select(*columns).write.mode("overwrite").parquet(target, compression="zstd")
 
     return write
 
