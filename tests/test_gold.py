@@ -57,6 +57,8 @@ def test_fact_joins_and_daily_sales(spark):
     assert set(rows) == {"o1-1", "o2-1"}  # the line without an order is left out
     assert rows["o1-1"]["customer_sk"] == "u1" and rows["o2-1"]["customer_sk"] is None
     assert rows["o1-1"]["gross_amount"] == 12.5
+    joins = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert "Inner" in joins[0]  # lines come last, so they are shuffled only once
     day = gold.fct_daily_sales(fact).collect()[0]
     assert day["revenue"] == 30.0 and day["canceled_item_count"] == 1 and day["customer_count"] == 1
     assert day["average_order_value"] == 15.0

@@ -85,6 +85,7 @@ def test_store_replaces_only_after_write(spark):
     fresh = TableStore(spark, store.root)
     assert sorted(r["x"] for r in fresh.read("t").collect()) == [2, 3]
     assert fresh.current("t")[0] == 2
+    assert all(f.endswith(".zstd.parquet") for f in fresh.read("t").inputFiles())
 
 
 def _shipped_then_canceled(spark):
